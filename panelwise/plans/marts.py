@@ -21,9 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.functions.aggregates import (
-    bucket_share, count_where, distinct_where, exact_mean, median_where,
-)
+from panelwise.functions.aggregates import bucket_share, count_where, exact_mean, median_where
 from panelwise.functions.scalar import (
     analysis_level, area_key, composite_key, date_parts, month_label, round_half_up,
     round_ratio, unify_level,
@@ -121,11 +119,9 @@ def snapshot_dimension(fact: DataFrame) -> DataFrame:
             .orderBy("snapshot_date"))
 
 
-def kpi_aggregates() -> list[Column]:
-    """The fourteen district KPIs as aggregate expressions over fact rows."""
+def row_kpi_aggregates() -> list[Column]:
+    """The KPIs that are plain (non-distinct) aggregates over fact rows."""
     n = F.count(F.lit(1))
-    commercial_hosts = distinct_where("host_id", F.col("is_commercial_host"))
-    hosts = distinct_where("host_id")
     return [
         n.alias("listing_count"),
         count_where(F.col("is_entire_home")).alias("entire_home_count"),
@@ -137,13 +133,44 @@ def kpi_aggregates() -> list[Column]:
         count_where(F.col("is_price_outlier")).alias("price_outlier_count"),
         exact_mean("availability_365", 1, integral=True).alias("avg_availability_365"),
         exact_mean("reviews_ltm", 1, integral=True).alias("avg_reviews_ltm"),
-        hosts.alias("host_count"),
-        commercial_hosts.alias("commercial_host_count"),
-        round_ratio(commercial_hosts, hosts, 4).alias("commercial_host_share"),
         round_ratio(count_where(F.col("is_commercial_host")), n, 4).alias("listings_from_commercial_hosts_share"),
     ]
 
 
+def host_counts(fact: DataFrame, by: list[str]) -> DataFrame:
+    """Distinct hosts and distinct commercial hosts per group.
+
+    Rows are first reduced to one per (group, host) -- map-side, so a host
+    holding a large share of all rows shrinks to one row per task before the
+    shuffle -- and then counted.  This keeps the distinct counts out of the
+    main aggregate, where they would multiply its input rows.
+    """
+    per_host = (fact.filter(F.col("host_id").isNotNull()).groupBy(*by, "host_id")
+                .agg(F.bool_or(F.coalesce(F.col("is_commercial_host"), F.lit(False))).alias("__commercial")))
+    return per_host.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("host_count"),
+        count_where(F.col("__commercial")).alias("commercial_host_count"),
+    )
+
+
+def _join_groups(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+    """Left join of two per-group tables on ``by``, NULL keys matching NULL keys."""
+    r = right.select(*[F.col(c).alias(f"__r_{c}") for c in by], *[c for c in right.columns if c not in by])
+    cond = [left[c].eqNullSafe(r[f"__r_{c}"]) for c in by]
+    return left.join(r, cond, "left").drop(*[f"__r_{c}" for c in by])
+
+
+def kpi_table(fact: DataFrame, by: list[str], extra: list[Column] | None = None) -> DataFrame:
+    """All fourteen KPIs per group ``by`` (plus ``extra`` row aggregates)."""
+    rows = fact.groupBy(*by).agg(*row_kpi_aggregates(), *(extra or []))
+    hosts = host_counts(fact, by)
+    out = _join_groups(rows, hosts, by).withColumns({
+        "host_count": F.coalesce(F.col("host_count"), F.lit(0)).cast("bigint"),
+        "commercial_host_count": F.coalesce(F.col("commercial_host_count"), F.lit(0)).cast("bigint"),
+    })
+    return out.withColumn("commercial_host_share", round_ratio("commercial_host_count", "host_count", 4))
+
+
 def availability_aggregates() -> list[Column]:
     """Availability shape per group: counts, means, exact median and bucket shares."""
     days = F.col("availability_365")
@@ -168,7 +195,7 @@ def district_aggregates(fact: DataFrame) -> DataFrame:
     Catalyst drops the aggregates a projection does not use, so each table
     below pays only for its own columns.
     """
-    return fact.groupBy(*DISTRICT_GRAIN).agg(*kpi_aggregates(), *availability_aggregates())
+    return kpi_table(fact, DISTRICT_GRAIN, availability_aggregates())
 
 
 KPI_COLUMNS = [

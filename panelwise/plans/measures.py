@@ -26,7 +26,7 @@ from panelwise.functions.scalar import (
 )
 from panelwise.operators.joins import bounded
 from panelwise.operators.ranking import join_labels, top_k_with_ties
-from panelwise.plans.marts import kpi_aggregates, usable
+from panelwise.plans.marts import kpi_table, usable
 
 DISTRICT = ["city", "district"]
 DISTRICT_DATE = ["city", "district", "snapshot_date"]
@@ -440,7 +440,7 @@ def city_kpis(fact: DataFrame) -> DataFrame:
     """The main district KPIs recomputed per city and date from listing rows."""
     wanted = ["listing_count", "entire_home_share", "listings_with_price", "price_coverage_share",
               "median_price_eur", "avg_price_eur", "price_outlier_count", "host_count", "commercial_host_share"]
-    return fact.groupBy(*CITY_DATE).agg(*kpi_aggregates()).select(*CITY_DATE, *wanted)
+    return kpi_table(fact, CITY_DATE).select(*CITY_DATE, *wanted)
 
 
 def threshold_literal(value: float) -> Column:

@@ -89,6 +89,10 @@ DETAIL_SPEC: tuple[Field, ...] = tuple(
 # Where a row table names a source column differently from the file header.
 ROW_TABLE_NAMES = {"id": "listing_id"}
 
+# Source columns a file may name as the override of an overridable field.
+OVERRIDE_SOURCES = ("neighbourhood", "neighbourhood_cleansed", "neighbourhood_group",
+                    "neighbourhood_group_cleansed")
+
 
 def safe_cast(c: Column, dtype: str) -> Column:
     """Cast text leniently: bad input gives NULL instead of an error.
@@ -143,7 +147,7 @@ def conform_rows(rows: DataFrame, files: DataFrame, spec: Sequence[Field] = SUMM
     file's ``source_file`` when they differ (detail rows name their folder).
     """
     row_types = dict(rows.dtypes)
-    text_sources = [c for c, t in rows.dtypes if t == "string" and c not in {"city", "source_file"}]
+    text_sources = [c for c in OVERRIDE_SOURCES if c in row_types]
     flags = header_flags(files, spec, text_sources).withColumnRenamed("source_file", "__file")
     key = file_key if file_key is not None else F.col("source_file")
     joined = rows.withColumn("__file", key).join(bounded(flags), "__file", "inner")
