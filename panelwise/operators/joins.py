@@ -14,14 +14,31 @@ from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is broadcast without further thought.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest optimizer size estimate, in bytes, accepted without counting rows.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast if it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (an upper bound for scans, filters and projections)."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large; a large side is returned unhinted.
+
+def bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+            max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Hint ``df`` for broadcast only when its size is proven small.
+
+    The optimizer's size estimate decides without running anything when it
+    is under ``max_bytes``; otherwise the rows are counted, reading at most
+    ``max_rows + 1`` of them.  A large side is returned unhinted, so Spark
+    falls back to a shuffle join (or adaptive execution broadcasts it from
+    runtime statistics).
     """
+    size = estimated_bytes(df)
+    if size is not None and size <= max_bytes:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

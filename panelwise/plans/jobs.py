@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelwise.operators import incremental
 from panelwise.plans import loads, marts, measures, quality
-from panelwise.session import read_table, scratch_dir
+from panelwise.session import checkpoint_dir, read_table, scratch_dir
 from panelwise.sources.warehouse import Warehouse
 from panelwise.sources import discovery, export, lookups, snapshots
 
@@ -72,7 +72,18 @@ class Landing:
 
     @cached_property
     def numbered_districts(self) -> DataFrame:
-        return marts.numbered_district_aggregates(self.fact)
+        # One row per district and date: small, and read by three tables, so
+        # it is checkpointed to the shared folder once.
+        checkpoint_dir(self.spark)
+        return marts.numbered_district_aggregates(self.fact).checkpoint()
+
+    @cached_property
+    def flat(self) -> DataFrame:
+        return marts.flat_listings(self.fact, self.area_dimension)
+
+    @cached_property
+    def report(self) -> DataFrame:
+        return marts.report_fact(self.fact, self.district_snapshot_dimension, self.area_dimension)
 
     @cached_property
     def district_kpis(self) -> DataFrame:
@@ -378,7 +389,7 @@ ROOM_TYPES_ALLOWED = ["Entire home/apt", "Private room", "Shared room", "Hotel r
 
 
 def _check_tables(land: Landing) -> dict[str, DataFrame]:
-    flat = marts.flat_listings(land.fact, land.area_dimension)
+    flat = land.flat
     return {
         "load_summary_snapshots": land.raw_listings,
         "load_area_lists": land.area_lists,
@@ -391,7 +402,7 @@ def _check_tables(land: Landing) -> dict[str, DataFrame]:
         "flat_listings_mart": flat,
         "district_snapshot_dimension": land.district_snapshot_dimension,
         "availability_profile": land.availability_profile,
-        "report_fact": marts.report_fact(land.fact, land.district_snapshot_dimension, land.area_dimension),
+        "report_fact": land.report,
     }
 
 
@@ -419,15 +430,15 @@ UNIQUE_COLUMNS = [
 ]
 
 
-def not_null_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def not_null_checks(spark: SparkSession, data_dir: str, land: Landing | None = None) -> DataFrame:
     """Required columns of loaded and built tables hold no NULL."""
-    tables = _check_tables(_landing(spark, data_dir))
+    tables = _check_tables(land or _landing(spark, data_dir))
     return quality.not_null([(t, tables[t], cols) for t, cols in NOT_NULL_COLUMNS.items()])
 
 
-def unique_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_checks(spark: SparkSession, data_dir: str, land: Landing | None = None) -> DataFrame:
     """Key values occurring more than once in tables whose key must be unique."""
-    tables = _check_tables(_landing(spark, data_dir))
+    tables = _check_tables(land or _landing(spark, data_dir))
     return quality.unique([(t, tables[t], c) for t, c in UNIQUE_COLUMNS])
 
 
@@ -435,10 +446,10 @@ def _allowed(spark: SparkSession, values: list[str]) -> DataFrame:
     return spark.createDataFrame([(v,) for v in values], "value string")
 
 
-def accepted_values_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def accepted_values_checks(spark: SparkSession, data_dir: str, land: Landing | None = None) -> DataFrame:
     """Values outside the allowed lists for city, room type and room category."""
-    land = _landing(spark, data_dir)
-    flat = marts.flat_listings(land.fact, land.area_dimension)
+    land = land or _landing(spark, data_dir)
+    flat = land.flat
     return quality.accepted_values([
         ("load_summary_snapshots", land.raw_listings, "city", land.table("city_slugs").select("city")),
         ("stage_listings", land.staged, "room_type", _allowed(spark, ROOM_TYPES_ALLOWED)),
@@ -446,11 +457,11 @@ def accepted_values_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-def relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def relationship_checks(spark: SparkSession, data_dir: str, land: Landing | None = None) -> DataFrame:
     """Foreign keys without a parent."""
-    land = _landing(spark, data_dir)
+    land = land or _landing(spark, data_dir)
     dsd = land.district_snapshot_dimension
-    report = marts.report_fact(land.fact, dsd, land.area_dimension)
+    report = land.report
     return quality.relationships([
         ("build_listing_fact", land.fact, "district_key", land.area_dimension, "district_key"),
         ("district_kpis", land.district_kpis, "district_key", land.area_dimension, "district_key"),
@@ -462,24 +473,25 @@ def relationship_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quality_checks(spark: SparkSession, data_dir: str, now: dt.datetime = FRESHNESS_NOW) -> DataFrame:
     """Every check over the built tables: one line per check with failures, severity, status."""
     land = _landing(spark, data_dir)
-    nn = not_null_checks(spark, data_dir).select(
+    nn = not_null_checks(spark, data_dir, land).select(
         F.concat(F.lit("not_null:"), "table_name", F.lit("."), "column_name").alias("check_name"),
         F.lit("error").alias("severity"), F.col("failing_rows").alias("failures"))
     configured = [f"unique:{t}.{c}" for t, c in UNIQUE_COLUMNS]
-    uq = _count_by_check(spark, unique_checks(spark, data_dir), "unique", configured, "table_name")
+    uq = _count_by_check(spark, unique_checks(spark, data_dir, land), "unique", configured, "table_name")
     av_names = ["accepted_values:load_summary_snapshots.city", "accepted_values:stage_listings.room_type",
                 "accepted_values:flat_listings_mart.room_category"]
-    av = _count_by_check(spark, accepted_values_checks(spark, data_dir), "accepted_values", av_names, "table_name")
+    av = _count_by_check(spark, accepted_values_checks(spark, data_dir, land), "accepted_values", av_names, "table_name")
     rel_names = ["relationships:build_listing_fact.district_key", "relationships:district_kpis.district_key",
                  "relationships:availability_profile.district_snapshot_id",
                  "relationships:report_fact.district_snapshot_id"]
-    rel = _count_by_check(spark, relationship_checks(spark, data_dir), "relationships", rel_names, "child_table")
+    rel = _count_by_check(spark, relationship_checks(spark, data_dir, land), "relationships", rel_names, "child_table")
     singular = quality.run_checks([
-        quality.Check("duplicate_listing_snapshots", duplicate_listing_snapshots(spark, data_dir)),
-        quality.Check("price_plausibility", price_plausibility(spark, data_dir)),
-        quality.Check("volume_drift", volume_drift(spark, data_dir), "warn"),
+        quality.Check("duplicate_listing_snapshots",
+                      quality.duplicates(land.staged, ["city", "snapshot_date", "listing_id"])),
+        quality.Check("price_plausibility", quality.price_plausibility(land.fact, land.district_kpis)),
+        quality.Check("volume_drift", quality.volume_drift(land.staged), "warn"),
     ]).drop("status")
-    fresh = source_freshness(spark, data_dir, now).select(
+    fresh = quality.freshness(land.discovered, now).select(
         F.lit("source_freshness").alias("check_name"),
         F.when(F.col("status") == "error", "error").otherwise("warn").alias("severity"),
         F.when(F.col("status") == "pass", 0).otherwise(1).cast("bigint").alias("failures"))
@@ -655,15 +667,14 @@ LISTING_GRAIN = ("report_fact", "flat_listings_mart")
 
 
 def _export_sources(land: Landing) -> dict[str, DataFrame]:
-    dsd = land.district_snapshot_dimension
     return {
         "snapshot_dimension": marts.snapshot_dimension(land.fact),
-        "district_snapshot_dimension": dsd,
+        "district_snapshot_dimension": land.district_snapshot_dimension,
         "availability_profile": land.availability_profile,
-        "report_fact": marts.report_fact(land.fact, dsd, land.area_dimension),
+        "report_fact": land.report,
         "area_dimension": land.area_dimension,
         "district_kpis": land.district_kpis,
-        "flat_listings_mart": marts.flat_listings(land.fact, land.area_dimension),
+        "flat_listings_mart": land.flat,
         "district_price_trend": marts.price_trend(land.district_kpis),
     }
 
