@@ -104,6 +104,12 @@ def volume_drift(df: DataFrame, by: Sequence[str] = ("city",), order: str = "sna
     signed change is rounded to 4 decimals.
     """
     counts = df.groupBy(*by, order).agg(F.count(F.lit(1)).alias("listing_count"))
+    return drift_from_counts(counts, by, order, threshold)
+
+
+def drift_from_counts(counts: DataFrame, by: Sequence[str] = ("city",), order: str = "snapshot_date",
+                      threshold: float = 0.30) -> DataFrame:
+    """:func:`volume_drift` over a table of ``listing_count`` per snapshot (one row each)."""
     prev = counts.withColumn("previous_count", F.lag("listing_count").over(Window.partitionBy(*by).orderBy(order)))
     moved = F.abs(F.col("listing_count") - F.col("previous_count")).cast("decimal(38,0)")
     limit = F.lit(Decimal(str(threshold))) * F.col("previous_count").cast("decimal(38,0)")
