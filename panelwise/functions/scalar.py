@@ -25,6 +25,7 @@ __all__ = [
     "round_ratio",
     "safe_divide",
     "relative_change",
+    "ratio_minus_one",
     "years_between",
     "annualize",
     "format_amount",
@@ -137,10 +138,15 @@ def safe_divide(a: Column | str, b: Column | str) -> Column:
 
 
 def relative_change(cur: Column | str, prev: Column | str) -> Column:
-    """``cur / prev - 1``; NULL when an operand is NULL or ``prev`` is 0."""
+    """``(cur - prev) / prev``; NULL when an operand is NULL or ``prev`` is 0."""
     return safe_divide(_col(cur) - _col(prev), prev)
 
 
+def ratio_minus_one(cur: Column | str, base: Column | str) -> Column:
+    """``cur / base - 1``; NULL when an operand is NULL or ``base`` is 0."""
+    return safe_divide(cur, base) - F.lit(1.0)
+
+
 def years_between(start: Column | str, end: Column | str) -> Column:
     """Days from ``start`` to ``end`` divided by 365.25."""
     return F.datediff(_col(end), _col(start)).cast("double") / F.lit(365.25)

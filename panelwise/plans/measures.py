@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.aggregates import count_where, exact_mean, median_where
 from panelwise.functions.scalar import (
-    GERMAN_MONTHS, annualize, format_amount, month_label, relative_change, round_ratio,
+    GERMAN_MONTHS, annualize, format_amount, month_label, ratio_minus_one, relative_change, round_ratio,
     safe_divide, years_between,
 )
 from panelwise.operators.joins import bounded
@@ -103,7 +103,7 @@ def first_to_last(fact: DataFrame, by: list[str] = DISTRICT) -> DataFrame:
         F.max("snapshot_date").alias("last_date"),
         F.min_by("median", "snapshot_date").alias("first_median"),
         F.max_by("median", "snapshot_date").alias("last_median"),
-    ).withColumn("change_share", relative_change("last_median", "first_median")))
+    ).withColumn("change_share", ratio_minus_one("last_median", "first_median")))
 
 
 def _baseline(per_date: DataFrame, by: list[str]) -> DataFrame:
@@ -198,7 +198,7 @@ def change_to_range(fact: DataFrame, lo: dt.date = dt.date(2026, 6, 1), hi: dt.d
     pooled = fact.groupBy(*by).agg(median_where("price_eur", usable_entire() & in_range).alias("range_median"))
     first = first_to_last(fact, by).select(*by, "first_date", "first_median")
     return (pooled.join(first, by, "left")
-            .withColumn("change_share", relative_change("range_median", "first_median"))
+            .withColumn("change_share", ratio_minus_one("range_median", "first_median"))
             .select(*by, "range_median", "first_date", "first_median", "change_share"))
 
 
@@ -215,7 +215,7 @@ def period_gap(fact: DataFrame, a: tuple[int, int] = (2026, 3), b: tuple[int, in
         median_where("price_eur", usable_entire() & in_b).alias("median_b"),
     ).withColumns({
         "gap_abs": F.col("median_b") - F.col("median_a"),
-        "gap_rel": relative_change("median_b", "median_a"),
+        "gap_rel": ratio_minus_one("median_b", "median_a"),
     }))
 
 
@@ -331,7 +331,7 @@ def group_gap(fact: DataFrame, city_a: str = "Altstein", city_b: str = "Brelau")
         median_where("price_eur", usable_entire() & a).alias("median_a"),
         median_where("price_eur", usable_entire() & b).alias("median_b"),
     ).withColumns({"gap_abs": F.col("median_b") - F.col("median_a"),
-                   "gap_rel": relative_change("median_b", "median_a")}))
+                   "gap_rel": ratio_minus_one("median_b", "median_a")}))
 
 
 def top_movers(gaps: DataFrame, k: int = 5, by: list[str] = ["city"]) -> DataFrame:

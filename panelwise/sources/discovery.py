@@ -10,6 +10,8 @@ a catalogue table or from :func:`list_files` over a real folder.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,19 +32,23 @@ def _strict_date(text):
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """List every file below ``root`` as ``source_file`` relative to ``root``.
+    """List every file below ``root``: path relative to ``root``, size, modification time.
 
-    Only file names are read (the binary content column is never selected, so
-    Spark prunes it).  Manifest columns are NULL.
+    Only names and sizes are read -- the binary content column is never
+    selected, so Spark prunes it.  ``location`` is the full path for
+    reading, ``file_key`` the form Spark reports in ``_metadata.file_path``
+    (used to tie rows back to their file).  Manifest columns are NULL.
     """
-    base = root.rstrip("/") + "/"
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(root).select(F.col("path"), F.col("length").alias("byte_count"),
-                                  F.col("modificationTime").alias("arrived_at")))
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.split(":", 1)[-1].lstrip("/")), "")
+    base = root.rstrip("/")
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+               .select("path", F.col("length").alias("byte_count"),
+                       F.col("modificationTime").alias("arrived_at"),
+                       F.col("_metadata.file_path").alias("file_key")))
+    rel = F.regexp_replace(F.col("path"), "^(?:file:)?/*" + re.escape(base.lstrip("/")) + "/", "")
     return listing.select(
         rel.alias("source_file"),
         F.col("path").alias("location"),
+        "file_key",
         "byte_count",
         "arrived_at",
         F.lit(None).cast("string").alias("manifest_city"),
@@ -51,8 +57,16 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
+def with_manifest(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Set manifest city, date and column override from a manifest keyed by ``source_file``."""
+    m = manifest.select("source_file",
+                        F.col("manifest_city").alias("__mc"), F.col("manifest_date").cast("date").alias("__md"),
+                        F.col("subdistrict_from").alias("__sf"))
+    return (files.join(m, "source_file", "left")
+            .withColumn("manifest_city", F.coalesce("__mc", "manifest_city"))
+            .withColumn("manifest_date", F.coalesce("__md", "manifest_date"))
+            .withColumn("subdistrict_from", F.coalesce("__sf", "subdistrict_from"))
+            .drop("__mc", "__md", "__sf"))
 
 
 def discover_snapshots(files: DataFrame, slugs: DataFrame, require: bool = True) -> DataFrame:

@@ -194,39 +194,49 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def with_headers(spark: SparkSession, files: DataFrame, location_col: str = "location") -> DataFrame:
+    """Add each file's ``header`` (column names in file order) by reading its first record.
+
+    Only the header line of each file is parsed and only names reach the
+    driver; files are probed one by one, so use it on file listings, not
+    on data.
+    """
+    headers = []
+    for r in files.select(location_col).distinct().collect():
+        cols = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+                .csv(r[location_col]).columns)
+        headers.append((r[location_col], cols))
+    probed = spark.createDataFrame(headers, f"{location_col} string, header array<string>")
+    return files.drop("header").join(bounded(probed), location_col, "left")
+
+
 def read_snapshot_csv(spark: SparkSession, files: DataFrame, spec: Sequence[Field] = SUMMARY_SPEC,
-                      location_col: str = "location") -> DataFrame:
+                      location_col: str = "location", key_col: str = "file_key") -> DataFrame:
     """Read discovered CSV snapshot files (plain or compressed) into ``spec``.
 
-    ``files`` is a discovery result with a ``location`` (readable path), a
-    ``header`` array, ``city``, ``snapshot_date`` and optional
-    ``subdistrict_from``.  Files sharing one header are read together (Spark
-    applies the first file's header by position, so mixing headers would
-    swap columns); quoted fields may span lines.  Only the file list reaches
-    the driver, never rows.
+    ``files`` is a discovery result with a readable ``location``, the
+    ``file_key`` Spark reports as ``_metadata.file_path``, a ``header``
+    array, ``city``, ``snapshot_date`` and optional ``subdistrict_from``.
+    Files sharing one header are read together (Spark applies one header by
+    position to all files of a read, so mixing headers would swap columns);
+    quoted fields may span lines.  Every field is read as text and cast
+    leniently.  Only the file list reaches the driver, never rows.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
     for r in files.select(location_col, "header").collect():
         groups.setdefault(tuple(r["header"]), []).append(r[location_col])
-    meta = files.select(F.col(location_col).alias("__loc"), "source_file", "city", "snapshot_date",
-                        "subdistrict_from", "header")
     frames = []
     for header, paths in groups.items():
         raw = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
                .option("mode", "PERMISSIVE").csv(paths))
-        lowered = [c.lower().strip() for c in raw.columns]
-        raw = raw.toDF(*[f"__csv_{c}" for c in lowered])
-        raw = raw.withColumn("__loc", F.col("_metadata.file_path"))
-        frames.append(raw)
+        names = [c.lower().strip() for c in raw.columns]
+        frames.append(raw.select(F.col("_metadata.file_path").alias("__key"),
+                                 *[F.col(f"`{c}`").alias(n) for c, n in zip(raw.columns, names)]))
     rows = stack(frames)
-    meta = meta.withColumn("__loc", F.regexp_replace(F.col("__loc"), r"^file:(/+)", "file:/"))
-    rows = rows.withColumn("__loc", F.regexp_replace(F.col("__loc"), r"^file:(/+)", "file:/"))
-    rows = rows.join(bounded(meta), "__loc", "inner")
-    renamed = rows.select(
-        "source_file", "city", "snapshot_date",
-        *[F.col(c).alias(c[len("__csv_"):]) for c in rows.columns if c.startswith("__csv_")],
-    )
-    if "listing_id" not in renamed.columns and "id" in renamed.columns:
-        renamed = renamed.withColumnRenamed("id", "listing_id")
-    file_meta = files.select("source_file", "header", "subdistrict_from")
-    return conform_rows(renamed, file_meta, spec)
+    meta = files.select(F.col(key_col).alias("__key"), "source_file", "city",
+                        F.col("snapshot_date").cast("date").alias("snapshot_date"))
+    rows = rows.drop(*[c for c in ("source_file", "city", "snapshot_date") if c in rows.columns])
+    rows = rows.join(bounded(meta), "__key", "inner").drop("__key")
+    if "id" in rows.columns:
+        rows = rows.withColumnRenamed("id", "listing_id")
+    return conform_rows(rows, files.select("source_file", "header", "subdistrict_from"), spec)
