@@ -472,7 +472,12 @@ def relationship_checks(spark: SparkSession, data_dir: str, land: Landing | None
 
 def run_quality_checks(spark: SparkSession, data_dir: str, now: dt.datetime = FRESHNESS_NOW) -> DataFrame:
     """Every check over the built tables: one line per check with failures, severity, status."""
-    land = _landing(spark, data_dir)
+    return run_quality_checks_on(spark, _landing(spark, data_dir), now)
+
+
+def run_quality_checks_on(spark: SparkSession, land: Landing, now: dt.datetime = FRESHNESS_NOW) -> DataFrame:
+    """:func:`run_quality_checks` over the tables of ``land`` (computed or already written)."""
+    data_dir = land.data_dir
     nn = not_null_checks(spark, data_dir, land).select(
         F.concat(F.lit("not_null:"), "table_name", F.lit("."), "column_name").alias("check_name"),
         F.lit("error").alias("severity"), F.col("failing_rows").alias("failures"))
@@ -704,3 +709,9 @@ def read_back_export(spark: SparkSession, data_dir: str) -> DataFrame:
     dest = scratch_dir(spark, "export")
     export.export_tables(spark, {"report_fact": (report, ["listing_snapshot_id"])}, dest, large=LISTING_GRAIN)
     return export.read_locale_csv(spark, f"{dest}/report_fact.csv", report.schema)
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole warehouse in dependency order and report each step."""
+    from panelwise.plans.warehouse_build import build_warehouse
+    return build_warehouse(spark, data_dir)
