@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.operators.joins import bounded
+from panelwise.session import checkpoint_dir
 
 
 def dense_id(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -23,17 +24,18 @@ def dense_id(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 def dense_row_id(df: DataFrame, order: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
     """Gap-free 1-based ``name`` over a table of any size, in ``order``.
 
-    Rows are range-partitioned on ``order`` (a hot key value is split over
-    several tasks as long as later order columns vary) and sorted within each
-    partition.  The sorted rows are checkpointed so a lost task recomputes the
-    same ids; each partition's row count, a table of one row per partition,
-    gives its offset.  Rows equal on all of ``order`` get ids in any order.
+    Rows are range-partitioned on ``order`` plus a per-row tiebreak, so even
+    a group of identical copies holding a large share of the table is split
+    over several tasks, and sorted within each partition.  The sorted rows
+    are checkpointed to the shared folder so a lost task recomputes the same
+    ids; each partition's row count, a table of one row per partition, gives
+    its offset.  Rows equal on all of ``order`` get ids in any order.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c).asc_nulls_last() for c in order]
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    from panelwise.session import checkpoint_dir
+    cols = [F.col(c).asc_nulls_last() for c in order] + [F.col("__tie")]
+    ranged = (df.withColumn("__tie", F.monotonically_increasing_id())
+              .repartitionByRange(n, *cols).sortWithinPartitions(*cols).drop("__tie"))
     checkpoint_dir(spark)
     stable = ranged.withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
     stable = stable.withColumn("__idx", F.monotonically_increasing_id() - (F.col("__pid").cast("bigint") * (1 << 33)))

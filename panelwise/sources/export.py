@@ -66,7 +66,9 @@ def write_locale_csv(df: DataFrame, path: str, order_by: Sequence[str], single_f
     doubles = [f.name for f in filled.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
     rewritten = sum((F.count(c) for c in doubles), F.lit(0)) if doubles else F.lit(0)
     obs = Observation(f"export_{abs(hash(path))}")
-    ordered = filled.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
+    # The tiebreak lets the range partitioner split large groups of equal keys.
+    ordered = (filled.withColumn("__tie", F.monotonically_increasing_id())
+               .orderBy(*[F.col(c).asc_nulls_last() for c in order_by], "__tie").drop("__tie"))
     observed = ordered.observe(obs, F.count(F.lit(1)).alias("row_count"),
                                rewritten.cast("bigint").alias("rewritten_fields"))
     text = locale_text(observed)
