@@ -55,10 +55,10 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     land.__dict__["district_snapshot_dimension"] = keep(
         "build", "dim_district_snapshot", marts.district_snapshot_dimension(fact, numbered))
     land.__dict__["availability_profile"] = keep(
-        "build", "dim_district_verfuegbarkeit", marts.availability_profile(fact, numbered))
+        "build", "dim_district_availability", marts.availability_profile(fact, numbered))
     keep("build", "dim_snapshot", marts.snapshot_dimension(fact))
-    land.__dict__["flat"] = keep("build", "mart_powerbi_listings", land.flat, SNAP)
-    land.__dict__["report"] = keep("build", "mart_powerbi_report_schlank", land.report, SNAP)
+    land.__dict__["flat"] = keep("build", "mart_flat_listings", land.flat, SNAP)
+    land.__dict__["report"] = keep("build", "mart_report_fact", land.report, SNAP)
 
     # history
     keep("history", "listings_history", incremental.scd2_build(land.staged))
