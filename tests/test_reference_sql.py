@@ -9,7 +9,8 @@ from panelwise.plans.reference_sql import BY_QUERY
 
 from helpers import duck, duck_rows, spark_rows
 
-JOB = {
+JOB = {name: getattr(jobs, name) for name in BY_QUERY if hasattr(jobs, name)}
+JOB.update({
     "discover_snapshot_files": jobs.discover_snapshot_files,
     "load_summary_snapshots": jobs.load_summary_snapshots,
     "stage_listings": jobs.stage_listings,
@@ -27,7 +28,7 @@ JOB = {
     "change_vs_previous_snapshot": jobs.change_vs_previous_snapshot,
     "price_index": jobs.price_index,
     "detail_summary_reconcile": jobs.detail_summary_reconcile,
-}
+})
 
 
 @pytest.fixture(scope="module")
