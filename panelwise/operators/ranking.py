@@ -33,3 +33,8 @@ def join_labels(c: Column | str, sep: str = " / ") -> Column:
     """Aggregate: the sorted distinct values of ``c`` joined by ``sep``."""
     c = F.col(c) if isinstance(c, str) else c
     return F.array_join(F.array_sort(F.collect_set(c)), sep)
+
+
+def distinct_periods(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The distinct values of ``cols`` (e.g. snapshot dates), sorted."""
+    return ordered(df.select(*cols).distinct(), cols)

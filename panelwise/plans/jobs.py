@@ -470,9 +470,20 @@ def relationship_checks(spark: SparkSession, data_dir: str, land: Landing | None
     ])
 
 
+def _materialized(spark: SparkSession, data_dir: str, purpose: str) -> Landing:
+    """A landing whose built tables are written once to a fresh warehouse folder and read back."""
+    from panelwise.plans.warehouse_build import materialize_core
+    land = _landing(spark, data_dir)
+    materialize_core(land, Warehouse(spark, scratch_dir(spark, purpose)))
+    return land
+
+
 def run_quality_checks(spark: SparkSession, data_dir: str, now: dt.datetime = FRESHNESS_NOW) -> DataFrame:
-    """Every check over the built tables: one line per check with failures, severity, status."""
-    return run_quality_checks_on(spark, _landing(spark, data_dir), now)
+    """Every check over the built tables: one line per check with failures, severity, status.
+
+    The tables are built and written once, then every check reads them.
+    """
+    return run_quality_checks_on(spark, _materialized(spark, data_dir, "checks"), now)
 
 
 def run_quality_checks_on(spark: SparkSession, land: Landing, now: dt.datetime = FRESHNESS_NOW) -> DataFrame:
@@ -686,7 +697,7 @@ def _export_sources(land: Landing) -> dict[str, DataFrame]:
 
 def export_report_csv(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Export the four report tables as German-locale CSV."""
-    sources = _export_sources(_landing(spark, data_dir))
+    sources = _export_sources(_materialized(spark, data_dir, "export-tables"))
     tables = {name: (sources[name], key) for name, key in REPORT_TABLE_KEYS.items()}
     return export.export_tables(spark, tables, dest or scratch_dir(spark, "export"), large=LISTING_GRAIN)
 
@@ -697,7 +708,7 @@ EXPORT_CUTOFF = dt.date(2026, 9, 1)
 def export_before_cutoff(spark: SparkSession, data_dir: str, dest: str | None = None,
                          cutoff: dt.date = EXPORT_CUTOFF) -> DataFrame:
     """Export all eight tables, leaving out snapshots on or after ``cutoff``; ids are kept."""
-    sources = _export_sources(_landing(spark, data_dir))
+    sources = _export_sources(_materialized(spark, data_dir, "export-tables"))
     tables = {name: (sources[name], key) for name, key in ALL_TABLE_KEYS.items()}
     return export.export_tables(spark, tables, dest or scratch_dir(spark, "export"), cutoff, large=LISTING_GRAIN)
 

@@ -22,58 +22,66 @@ from panelwise.sources.warehouse import SNAPSHOT_PARTITIONS, Warehouse
 SNAP = SNAPSHOT_PARTITIONS
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
-                    export_dir: str | None = None, now: dt.datetime | None = None) -> DataFrame:
-    """Run every step; return one row per step with the table written, its rows and status."""
-    wh = warehouse or Warehouse(spark, scratch_dir(spark, "warehouse-build"))
-    land = jobs.Landing(spark, data_dir)
-    loaded_at = now or jobs._now()
-    steps: list[tuple[str, str, DataFrame]] = []
+def materialize_core(land: jobs.Landing, wh: Warehouse, keep=None, loaded_at: dt.datetime | None = None) -> None:
+    """Write the loaded and built tables once and make ``land`` read them back.
 
-    def keep(step: str, name: str, df: DataFrame, partition_by=()) -> DataFrame:
+    Later steps (checks, exports, history) then read Parquet instead of
+    recomputing the fact from raw rows for every consumer.  ``keep`` is
+    called as ``keep(step, name, df)`` for each written table.
+    """
+    def write(step: str, name: str, df: DataFrame, partition_by=()) -> DataFrame:
         written = wh.write(name, df, partition_by)
-        steps.append((step, name, written))
+        if keep is not None:
+            keep(step, name, written)
         return written
 
-    # load
-    raw = keep("load", "raw_listings_all", land.raw_listings, SNAP)
-    keep("load", "load_log", jobs.summary_audit(raw, loaded_at))
-    raw_detail = keep("load", "raw_listings_detail", land.raw_details, SNAP)
-    keep("load", "load_log_detail", jobs.detail_audit(raw_detail, loaded_at))
-    areas = keep("load", "neighbourhoods", land.area_lists)
-    rooms = keep("seed", "room_type_mapping", land.room_types)
-    land.__dict__.update(raw_listings=raw, raw_details=raw_detail, area_lists=areas, room_types=rooms)
-
-    # stage (views over the raw tables) and marts
-    fact = keep("build", "fct_listing_snapshot", land.fact, SNAP)
+    raw = write("load", "raw_listings_all", land.raw_listings, SNAP)
+    if loaded_at is not None:
+        write("load", "load_log", jobs.summary_audit(raw, loaded_at))
+        raw_detail = write("load", "raw_listings_detail", land.raw_details, SNAP)
+        write("load", "load_log_detail", jobs.detail_audit(raw_detail, loaded_at))
+        land.__dict__["raw_details"] = raw_detail
+    areas = write("load", "neighbourhoods", land.area_lists)
+    rooms = write("seed", "room_type_mapping", land.room_types)
+    land.__dict__.update(raw_listings=raw, area_lists=areas, room_types=rooms)
+
+    fact = write("build", "fct_listing_snapshot", land.fact, SNAP)
     land.__dict__["fact"] = fact
-    land.__dict__["area_dimension"] = keep("build", "dim_neighbourhood", land.area_dimension)
+    land.__dict__["area_dimension"] = write("build", "dim_neighbourhood", land.area_dimension)
     numbered = wh.write("_district_aggregates", marts.numbered_district_aggregates(fact))
     land.__dict__["numbered_districts"] = numbered
-    land.__dict__["district_kpis"] = keep("build", "mart_district_kpis", marts.district_kpis(fact, numbered))
-    keep("build", "mart_price_trend", marts.price_trend(land.district_kpis))
-    land.__dict__["district_snapshot_dimension"] = keep(
+    land.__dict__["district_kpis"] = write("build", "mart_district_kpis", marts.district_kpis(fact, numbered))
+    land.__dict__["district_snapshot_dimension"] = write(
         "build", "dim_district_snapshot", marts.district_snapshot_dimension(fact, numbered))
-    land.__dict__["availability_profile"] = keep(
+    land.__dict__["availability_profile"] = write(
         "build", "dim_district_availability", marts.availability_profile(fact, numbered))
-    keep("build", "dim_snapshot", marts.snapshot_dimension(fact))
-    land.__dict__["flat"] = keep("build", "mart_flat_listings", land.flat, SNAP)
-    land.__dict__["report"] = keep("build", "mart_report_fact", land.report, SNAP)
+    land.__dict__["flat"] = write("build", "mart_flat_listings", land.flat, SNAP)
+    land.__dict__["report"] = write("build", "mart_report_fact", land.report, SNAP)
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                    export_dir: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Run every step; return one row per step with the table written, its rows and status."""
+    wh = warehouse or Warehouse(spark, scratch_dir(spark, "warehouse-build"))
+    land = jobs.Landing(spark, data_dir)
+    steps: list[tuple[str, str, DataFrame]] = []
+
+    def keep(step: str, name: str, df: DataFrame) -> None:
+        steps.append((step, name, df))
 
-    # history
-    keep("history", "listings_history", incremental.scd2_build(land.staged))
+    materialize_core(land, wh, keep, now or jobs._now())
+    keep("build", "mart_price_trend", wh.write("mart_price_trend", marts.price_trend(land.district_kpis)))
+    keep("build", "dim_snapshot", wh.write("dim_snapshot", marts.snapshot_dimension(land.fact)))
+    keep("history", "listings_history", wh.write("listings_history", incremental.scd2_build(land.staged)))
 
-    # checks over the written tables
     checks = wh.write("check_results", jobs.run_quality_checks_on(spark, land, now or jobs.FRESHNESS_NOW))
     failed = checks.filter(F.col("status") == "fail").count()
-    steps.append(("check", "check_results", checks))
+    keep("check", "check_results", checks)
 
-    # export
     dest = export_dir or scratch_dir(spark, "export")
     sources = jobs._export_sources(land)
     tables = {name: (sources[name], key) for name, key in jobs.REPORT_TABLE_KEYS.items()}
-    exported = export.export_tables(spark, tables, dest, large=jobs.LISTING_GRAIN)
-    steps.append(("export", dest, exported))
+    keep("export", dest, export.export_tables(spark, tables, dest, large=jobs.LISTING_GRAIN))
 
     rows = [(i + 1, step, name, df.count()) for i, (step, name, df) in enumerate(steps)]
     report = spark.createDataFrame(rows, "step_no int, step string, table_name string, row_count bigint")

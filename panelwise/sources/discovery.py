@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.operators.joins import bounded
+from panelwise.session import checkpoint_dir
 
 SUMMARY_PATTERN = r"^vis/(.+)-(\d{4}-\d{2}-\d{2})-listings\.csv$"
 DETAIL_PATTERN = r"^detail/([^/]+)/(\d{4}-\d{2}-\d{2})/listings\.csv\.gz$"
@@ -109,6 +110,10 @@ def discover_snapshots(files: DataFrame, slugs: DataFrame, require: bool = True)
         F.col("subdistrict_from"),
         *[c for c in files.columns if c not in {"source_file", "subdistrict_from", "manifest_city", "manifest_date", "kind"}],
     ).filter(F.col("kind").isNotNull() & F.col("city").isNotNull() & F.col("snapshot_date").isNotNull())
+    # One row per file: small, read by every load, so it is written once to
+    # the shared checkpoint folder and later plans start from that scan.
+    checkpoint_dir(files.sparkSession)
+    out = out.checkpoint()
     if require and out.isEmpty():
         raise NoSnapshotFiles("no file in the landing listing matches a snapshot pattern or manifest entry")
     return out

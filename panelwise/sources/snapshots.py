@@ -194,6 +194,15 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def stack_positional(frames: Sequence[DataFrame]) -> DataFrame:
+    """UNION ALL by position; the first frame names the columns."""
+    names = frames[0].columns
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f.toDF(*names))
+    return out
+
+
 def with_headers(spark: SparkSession, files: DataFrame, location_col: str = "location") -> DataFrame:
     """Add each file's ``header`` (column names in file order) by reading its first record.
 

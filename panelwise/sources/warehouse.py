@@ -61,3 +61,14 @@ class Warehouse:
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = SNAPSHOT_PARTITIONS) -> None:
         """Add rows; a job that fails before commit adds nothing."""
         df.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+
+
+def materialize(df: DataFrame, target: str, kind: str = "table", warehouse: Warehouse | None = None,
+                partition_by: Sequence[str] = ()) -> DataFrame:
+    """Create or replace ``target`` as a warehouse table (written and read back) or a temporary view."""
+    if kind == "view":
+        df.createOrReplaceTempView(target)
+        return df.sparkSession.table(target)
+    if kind != "table":
+        raise ValueError(f"unknown materialization {kind!r}")
+    return (warehouse or Warehouse(df.sparkSession)).write(target, df, partition_by)

@@ -79,3 +79,21 @@ def test_years_and_annualize(spark):
     row = df.select(scalar.years_between("a", "b").alias("y")).withColumn(
         "idx", scalar.annualize(F.lit(155.0 / 65.0), "y") * 100).first()
     assert abs(row["idx"] - 108.37) < 0.01
+
+
+def test_positional_stack_and_distinct_periods(spark):
+    from panelwise.operators.ranking import distinct_periods
+    from panelwise.sources.snapshots import stack_positional
+    a = spark.createDataFrame([(1, "x")], "k bigint, v string")
+    b = spark.createDataFrame([(2, "y"), (1, "x")], "other bigint, name string")
+    both = stack_positional([a, b])
+    assert both.columns == ["k", "v"] and both.count() == 3
+    assert [r[0] for r in distinct_periods(both, ["k"]).collect()] == [1, 2]
+
+
+def test_materialize_view_and_table(spark, tmp_path):
+    from panelwise.sources.warehouse import Warehouse, materialize
+    df = spark.createDataFrame([(1, "x")], "k bigint, v string")
+    assert materialize(df, "panelwise_test_view", "view").count() == 1
+    written = materialize(df, "t", "table", Warehouse(spark, str(tmp_path)))
+    assert written.collect() == df.collect()
