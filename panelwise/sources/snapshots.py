@@ -229,7 +229,8 @@ def read_snapshot_csv(spark: SparkSession, files: DataFrame, spec: Sequence[Fiel
     Files sharing one header are read together (Spark applies one header by
     position to all files of a read, so mixing headers would swap columns);
     quoted fields may span lines.  Every field is read as text and cast
-    leniently.  Only the file list reaches the driver, never rows.
+    leniently.  With :data:`DETAIL_SPEC` a row's ``source_file`` is its date
+    folder.  Only the file list reaches the driver, never rows.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
     for r in files.select(location_col, "header").collect():
@@ -242,10 +243,13 @@ def read_snapshot_csv(spark: SparkSession, files: DataFrame, spec: Sequence[Fiel
         frames.append(raw.select(F.col("_metadata.file_path").alias("__key"),
                                  *[F.col(f"`{c}`").alias(n) for c, n in zip(raw.columns, names)]))
     rows = stack(frames)
-    meta = files.select(F.col(key_col).alias("__key"), "source_file", "city",
+    folder_files = spec is DETAIL_SPEC
+    source = F.regexp_replace("source_file", r"/[^/]+$", "") if folder_files else F.col("source_file")
+    meta = files.select(F.col(key_col).alias("__key"), source.alias("source_file"), "city",
                         F.col("snapshot_date").cast("date").alias("snapshot_date"))
     rows = rows.drop(*[c for c in ("source_file", "city", "snapshot_date") if c in rows.columns])
     rows = rows.join(bounded(meta), "__key", "inner").drop("__key")
     if "id" in rows.columns:
         rows = rows.withColumnRenamed("id", "listing_id")
-    return conform_rows(rows, files.select("source_file", "header", "subdistrict_from"), spec)
+    file_meta = files.select(source.alias("source_file"), "header", "subdistrict_from")
+    return conform_rows(rows, file_meta, spec)

@@ -98,8 +98,8 @@ def test_discover_and_read_csv(spark, landing):
     assert by_id[4]["reviews_ltm"] is None and by_id[4]["license"] is None and by_id[4]["price_eur"] == 60.0
     assert by_id[5]["subdistrict"] == "Altufer" and by_id[5]["district"] is None
     detail = snapshots.with_headers(spark, found.filter("kind = 'detail'"))
-    rows = snapshots.read_snapshot_csv(spark, detail).collect()
-    assert [r["listing_id"] for r in rows] == [6]
+    rows = snapshots.read_snapshot_csv(spark, detail, snapshots.DETAIL_SPEC).collect()
+    assert [(r["listing_id"], r["source_file"], r["city"]) for r in rows] == [(6, "detail/BRELAU/2026-06-29", "Brelau")]
 
 
 def test_no_loadable_file_fails(spark, tmp_path):

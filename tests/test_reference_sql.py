@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from panelwise.plans import jobs
@@ -43,3 +45,24 @@ def test_job_matches_reference_sql(spark, sf001, con, name):
     assert len(got) == len(want)
     mismatches = [(g, w) for g, w in zip(got, want) if g != w]
     assert not mismatches, mismatches[:3]
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows folder beside the scale folders")
+    return path
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(BY_QUERY))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+    got, cols = spark_rows(JOB[name](spark, odd_dir))
+    want = duck_rows(odd_con, BY_QUERY[name], cols)
+    assert len(got) == len(want)
+    assert [g for g, w in zip(got, want) if g != w] == []
