@@ -167,15 +167,24 @@ def format_amount(c: Column | str, suffix: str = " €") -> Column:
 def plain_number_text(c: Column | str) -> Column:
     """Shortest text of a double in plain (non-scientific) notation.
 
-    Spark prints 1e-4 as ``1.0E-4``; this gives ``0.0001``.  NaN and
-    infinities keep Spark's text.
+    Spark prints 1e-4 as ``1.0E-4`` and 1.23456789e7 as ``1.23456789E7``;
+    this moves the decimal point of that text instead, so any exponent is
+    exact: ``0.0001`` and ``12345678.9``.  NaN and infinities keep Spark's
+    text.
     """
-    c = _col(c)
-    text = c.cast("string")
-    plain = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    scientific = text.contains("E") & ~F.isnan(c) & (F.abs(c) < F.lit(1e20))
-    return F.when(scientific, plain).otherwise(text)
+    text = _col(c).cast("string")
+    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    digits = F.concat(F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 3))
+    exp = F.regexp_extract(text, pattern, 4).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    padded = F.rpad(digits, F.greatest(F.length(digits), exp + 1), F.lit("0"))
+    large = F.concat(sign, F.substring(padded, F.lit(1), exp + 1), F.lit("."),
+                     F.coalesce(F.nullif(F.substring(padded, exp + 2, F.lit(1 << 20)), F.lit("")), F.lit("0")))
+    shifted = F.when(exp < 0, small).otherwise(large)
+    trimmed = F.regexp_replace(shifted, r"(\.\d*?)0+$", "$1")
+    trimmed = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    return F.when(text.rlike(pattern), trimmed).otherwise(text)
 
 
 def decimal_comma(c: Column | str) -> Column:
