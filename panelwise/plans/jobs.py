@@ -332,6 +332,11 @@ def detail_occupancy_by_district(spark: SparkSession, data_dir: str) -> DataFram
     return measures.detail_occupancy(_landing(spark, data_dir).raw_details)
 
 
+def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, continuing, returning and gone listings per city and snapshot."""
+    return measures.listing_churn(_fact(spark, data_dir))
+
+
 def approx_district_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate usable median per district and snapshot."""
     return measures.approx_median(_fact(spark, data_dir))

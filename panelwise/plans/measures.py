@@ -461,3 +461,35 @@ def history_stats(history: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("version_count"),
                 F.count_if(F.col("__changed")).alias("price_change_count"),
                 F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen")))
+
+
+def listing_churn(fact: DataFrame) -> DataFrame:
+    """Per city and snapshot: listings present, new, continuing, returning and gone.
+
+    A listing is *continuing* when it was present at the city's previous
+    snapshot, *returning* when it was seen before but not then, *new* when
+    never seen before; *gone* counts listings of the previous snapshot that
+    are absent now.  Windows run per listing (bounded by its snapshots) and
+    per city over distinct dates; repeated rows count once.
+    """
+    present = fact.select("city", "snapshot_date", "listing_id").distinct()
+    dates = present.select("city", "snapshot_date").distinct()
+    by_city = Window.partitionBy("city").orderBy("snapshot_date")
+    calendar = dates.withColumns({"city_prev": F.lag("snapshot_date").over(by_city),
+                                  "city_next": F.lead("snapshot_date").over(by_city)})
+    by_listing = Window.partitionBy("city", "listing_id").orderBy("snapshot_date")
+    marked = (present.join(bounded(calendar), ["city", "snapshot_date"])
+              .withColumns({"own_prev": F.lag("snapshot_date").over(by_listing),
+                            "own_next": F.lead("snapshot_date").over(by_listing)}))
+    status = (F.when(F.col("own_prev").isNull(), "new")
+              .when(F.col("own_prev") == F.col("city_prev"), "continuing").otherwise("returning"))
+    leaves = F.col("city_next").isNotNull() & (F.col("own_next").isNull() | (F.col("own_next") != F.col("city_next")))
+    counts = marked.withColumn("__status", status).groupBy("city", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_if(F.col("__status") == "new").alias("new_listings"),
+        F.count_if(F.col("__status") == "continuing").alias("continuing_listings"),
+        F.count_if(F.col("__status") == "returning").alias("returning_listings"),
+        F.count_if(leaves).alias("__leaving"))
+    gone = (counts.withColumn("gone_listings", F.coalesce(F.lag("__leaving").over(by_city), F.lit(0)).cast("bigint"))
+            .drop("__leaving"))
+    return gone
