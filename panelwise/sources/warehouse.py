@@ -20,6 +20,10 @@ from panelwise.session import warehouse_dir
 
 SNAPSHOT_PARTITIONS = ("city", "snapshot_date")
 
+# Rows per output file; a snapshot holding a large share of all rows is split
+# into several files instead of one huge one.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 
 class Warehouse:
     """Named Parquet tables below one root folder."""
@@ -47,7 +51,7 @@ class Warehouse:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace a table and return it read back (lineage cut)."""
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -56,11 +60,12 @@ class Warehouse:
     def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str] = SNAPSHOT_PARTITIONS) -> None:
         """Replace exactly the partitions present in ``df``; others stay untouched."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(self.path(name)))
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(self.path(name)))
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = SNAPSHOT_PARTITIONS) -> None:
         """Add rows; a job that fails before commit adds nothing."""
-        df.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+        (df.write.mode("append").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+         .partitionBy(*partition_by).parquet(self.path(name)))
 
 
 def materialize(df: DataFrame, target: str, kind: str = "table", warehouse: Warehouse | None = None,
