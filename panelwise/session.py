@@ -24,9 +24,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder, which is then registered as its checkpoint folder.
     """
     sc = spark.sparkContext
-    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return (sc.getCheckpointDir() or configured).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; a cluster needs a shared folder for "
@@ -34,8 +38,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="panelwise-")
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return sc.getCheckpointDir() or local
+    return (sc.getCheckpointDir() or local).rstrip("/")
 
 
 def warehouse_dir(spark: SparkSession) -> str:
