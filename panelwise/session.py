@@ -44,12 +44,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def warehouse_dir(spark: SparkSession) -> str:
     """Root folder for warehouse tables.
 
-    ``panelwise.warehouse.dir`` wins; otherwise a ``warehouse`` folder inside
-    the shared checkpoint folder is used.
+    ``panelwise.warehouse.dir`` wins; otherwise a ``panelwise-warehouse``
+    folder in the configured ``spark.checkpoint.dir`` (stable across
+    sessions), else one inside this session's checkpoint folder.
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return f"{configured.rstrip('/')}/panelwise-warehouse"
     return f"{checkpoint_dir(spark)}/warehouse"
 
 
