@@ -23,6 +23,7 @@ __all__ = [
     "month_label",
     "round_half_up",
     "round_ratio",
+    "round_ratio_of",
     "safe_divide",
     "relative_change",
     "ratio_minus_one",
@@ -132,6 +133,19 @@ def round_ratio(num: Column | str, den: Column | str, digits: int) -> Column:
     return F.when(den != 0, (signed.cast("double") / F.lit(float(scale))))
 
 
+def round_ratio_of(num: str, den: str, digits: int) -> Column:
+    """:func:`round_ratio` of two named columns, built as one SQL expression.
+
+    Same result as ``round_ratio(F.col(num), F.col(den), digits)``; cheaper to
+    plan, so aggregates compute the counts first and the ratios afterwards.
+    """
+    scale = 10 ** digits
+    n, d = f"CAST(`{num}` AS DECIMAL(38,0))", f"CAST(`{den}` AS DECIMAL(38,0))"
+    q = f"((abs({n}) * {2 * scale} + abs({d})) div (abs({d}) * 2))"
+    return F.expr(f"CASE WHEN {d} = 0 THEN NULL WHEN sign({n}) * sign({d}) < 0 "
+                  f"THEN CAST(-{q} AS DOUBLE) / {float(scale)} ELSE CAST({q} AS DOUBLE) / {float(scale)} END")
+
+
 def safe_divide(a: Column | str, b: Column | str) -> Column:
     """``a / b`` as double; NULL when ``b`` is 0 or either side is NULL."""
     return F.try_divide(_col(a).cast("double"), F.nullif(_col(b).cast("double"), F.lit(0.0)))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from panelwise.functions.aggregates import bucket_share, count_where, exact_mean, median_where
 from panelwise.functions.scalar import (
     analysis_level, area_key, composite_key, date_parts, month_label, round_half_up,
-    round_ratio, unify_level,
+    round_ratio_of, unify_level,
 )
 from panelwise.operators.joins import enrich, previous_valid
 from panelwise.operators.windows import dense_id, dense_row_id, with_previous
@@ -120,23 +120,35 @@ def snapshot_dimension(fact: DataFrame) -> DataFrame:
 
 
 def row_kpi_aggregates() -> list[Column]:
-    """The KPIs that are plain (non-distinct) aggregates over fact rows."""
+    """The KPIs that are plain (non-distinct) aggregates over fact rows.
+
+    Shares are derived afterwards by :func:`kpi_shares` from the counts.
+    """
     n = F.count(F.lit(1))
     return [
         n.alias("listing_count"),
         count_where(F.col("is_entire_home")).alias("entire_home_count"),
-        round_ratio(count_where(F.col("is_entire_home")), n, 4).alias("entire_home_share"),
         count_where(F.col("has_price")).alias("listings_with_price"),
-        round_ratio(count_where(F.col("has_price")), n, 4).alias("price_coverage_share"),
         round_half_up(median_where("price_eur", usable()), 2).alias("median_price_eur"),
         exact_mean(F.when(usable(), F.col("price_eur")), 2).alias("avg_price_eur"),
         count_where(F.col("is_price_outlier")).alias("price_outlier_count"),
-        exact_mean("availability_365", 1, integral=True).alias("avg_availability_365"),
-        exact_mean("reviews_ltm", 1, integral=True).alias("avg_reviews_ltm"),
-        round_ratio(count_where(F.col("is_commercial_host")), n, 4).alias("listings_from_commercial_hosts_share"),
+        F.sum("availability_365").alias("__avail_sum"), F.count("availability_365").alias("__avail_n"),
+        F.sum("reviews_ltm").alias("__ltm_sum"), F.count("reviews_ltm").alias("__ltm_n"),
+        count_where(F.col("is_commercial_host")).alias("__commercial_rows"),
     ]
 
 
+def kpi_shares() -> dict[str, Column]:
+    """Shares and means of the KPIs, from the counts of :func:`row_kpi_aggregates`."""
+    return {
+        "entire_home_share": round_ratio_of("entire_home_count", "listing_count", 4),
+        "price_coverage_share": round_ratio_of("listings_with_price", "listing_count", 4),
+        "avg_availability_365": round_ratio_of("__avail_sum", "__avail_n", 1),
+        "avg_reviews_ltm": round_ratio_of("__ltm_sum", "__ltm_n", 1),
+        "listings_from_commercial_hosts_share": round_ratio_of("__commercial_rows", "listing_count", 4),
+    }
+
+
 def host_counts(fact: DataFrame, by: list[str]) -> DataFrame:
     """Distinct hosts and distinct commercial hosts per group.
 
@@ -162,30 +174,42 @@ def _join_groups(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
 
 def kpi_table(fact: DataFrame, by: list[str], extra: list[Column] | None = None) -> DataFrame:
     """All fourteen KPIs per group ``by`` (plus ``extra`` row aggregates)."""
-    rows = fact.groupBy(*by).agg(*row_kpi_aggregates(), *(extra or []))
+    rows = fact.groupBy(*by).agg(*row_kpi_aggregates(), *(extra or [])).withColumns(kpi_shares())
     hosts = host_counts(fact, by)
     out = _join_groups(rows, hosts, by).withColumns({
         "host_count": F.coalesce(F.col("host_count"), F.lit(0)).cast("bigint"),
         "commercial_host_count": F.coalesce(F.col("commercial_host_count"), F.lit(0)).cast("bigint"),
     })
-    return out.withColumn("commercial_host_share", round_ratio("commercial_host_count", "host_count", 4))
+    out = out.withColumn("commercial_host_share", round_ratio_of("commercial_host_count", "host_count", 4))
+    return out.drop("__avail_sum", "__avail_n", "__ltm_sum", "__ltm_n", "__commercial_rows")
 
 
 def availability_aggregates() -> list[Column]:
-    """Availability shape per group: counts, means, exact median and bucket shares."""
+    """Availability shape per group: counts, exact median and the bucket counts behind the shares."""
     days = F.col("availability_365")
     active = days > 0
     return [
         count_where(active).alias("avail_active_count"),
-        exact_mean(F.when(active, days), 1, integral=True).alias("avail_mean_active"),
+        F.sum(F.when(active, days)).alias("__active_sum"),
         round_half_up(median_where(days), 1).alias("avail_median_all"),
-        bucket_share(days, None, 0).alias("share_blocked"),
-        bucket_share(days, 1, 89).alias("share_1_89"),
-        bucket_share(days, 90, 299).alias("share_90_299"),
-        bucket_share(days, 300, None).alias("share_300plus"),
+        count_where(days == 0).alias("__blocked_rows"),
+        count_where(days.between(1, 89)).alias("__1_89_rows"),
+        count_where(days.between(90, 299)).alias("__90_299_rows"),
+        count_where(days >= 300).alias("__300plus_rows"),
     ]
 
 
+def availability_shares() -> dict[str, Column]:
+    """Mean over active listings and the four bucket shares (NULL days stay in the denominator)."""
+    return {
+        "avail_mean_active": round_ratio_of("__active_sum", "avail_active_count", 1),
+        "share_blocked": round_ratio_of("__blocked_rows", "listing_count", 4),
+        "share_1_89": round_ratio_of("__1_89_rows", "listing_count", 4),
+        "share_90_299": round_ratio_of("__90_299_rows", "listing_count", 4),
+        "share_300plus": round_ratio_of("__300plus_rows", "listing_count", 4),
+    }
+
+
 DISTRICT_GRAIN = ["district_key", "city", "district", "snapshot_date"]
 
 
@@ -195,7 +219,8 @@ def district_aggregates(fact: DataFrame) -> DataFrame:
     Catalyst drops the aggregates a projection does not use, so each table
     below pays only for its own columns.
     """
-    return kpi_table(fact, DISTRICT_GRAIN, availability_aggregates())
+    table = kpi_table(fact, DISTRICT_GRAIN, availability_aggregates()).withColumns(availability_shares())
+    return table.drop("__active_sum", "__blocked_rows", "__1_89_rows", "__90_299_rows", "__300plus_rows")
 
 
 KPI_COLUMNS = [
