@@ -545,12 +545,20 @@ def _fact_of_files(land: Landing, files: list[str]) -> DataFrame:
     return marts.listing_fact(land.staged.filter(F.col("source_file").isin(files)), land.price_cap)
 
 
+def _replay_landing(spark: SparkSession, data_dir: str) -> Landing:
+    """A landing whose staged rows are checkpointed once, so each replayed run only filters them."""
+    land = _landing(spark, data_dir)
+    checkpoint_dir(spark)
+    land.__dict__["staged"] = land.staged.checkpoint()
+    return land
+
+
 def incremental_fact_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay summary arrivals; each run loads the snapshots missing from the fact.
 
     After the last arrival a second run confirms nothing is left to load.
     """
-    land = _landing(spark, data_dir)
+    land = _replay_landing(spark, data_dir)
     wh = warehouse or _fresh_warehouse(spark, "incremental-fact")
     runs = loads.arrival_runs(land.discovered, land.table("snapshot_files"))
     loads.replay(runs, lambda files: loads.load_missing_snapshots(wh, _fact_of_files(land, files)))
@@ -560,7 +568,7 @@ def incremental_fact_load(spark: SparkSession, data_dir: str, warehouse: Warehou
 
 def high_water_fact_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Replay summary arrivals with the high-water load: one global newest date as the mark."""
-    land = _landing(spark, data_dir)
+    land = _replay_landing(spark, data_dir)
     wh = warehouse or _fresh_warehouse(spark, "high-water-fact")
     runs = loads.arrival_runs(land.discovered, land.table("snapshot_files"))
     loads.replay(runs, lambda files: loads.load_after_high_water(wh, _fact_of_files(land, files)))
@@ -595,7 +603,7 @@ def listing_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_history_apply(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Maintain the history run by run in arrival order; the store persists between runs."""
-    land = _landing(spark, data_dir)
+    land = _replay_landing(spark, data_dir)
     store = incremental.HistoryStore(warehouse or _fresh_warehouse(spark, "history"))
     runs = loads.arrival_runs(land.discovered, land.table("snapshot_files"))
     for files in runs:
