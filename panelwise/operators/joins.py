@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is broadcast without further thought.
 DEFAULT_BROADCAST_ROWS = 1_000_000
-# Largest optimizer size estimate, in bytes, accepted without counting rows.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Largest optimizer size estimate, in bytes, accepted without counting rows
+# (estimates of Parquet scans are compressed sizes, so the bound is kept low).
+DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int | None:

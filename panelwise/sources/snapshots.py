@@ -204,19 +204,25 @@ def stack_positional(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def with_headers(spark: SparkSession, files: DataFrame, location_col: str = "location") -> DataFrame:
-    """Add each file's ``header`` (column names in file order) by reading its first record.
+    """Add each file's ``header`` (column names in file order) from its first line.
 
-    Only the header line of each file is parsed and only names reach the
-    driver; files are probed one by one, so use it on file listings, not
-    on data.
+    One distributed job reads the files as text and keeps, per file, the
+    first line of the split that starts at byte 0 (a compressed file is a
+    single split).  Names are split on commas with surrounding quotes and
+    spaces removed; only the headers, one row per file, are joined back.
     """
-    headers = []
-    for r in files.select(location_col).distinct().collect():
-        cols = (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
-                .csv(r[location_col]).columns)
-        headers.append((r[location_col], cols))
-    probed = spark.createDataFrame(headers, f"{location_col} string, header array<string>")
-    return files.drop("header").join(bounded(probed), location_col, "left")
+    paths = [r[location_col] for r in files.select(location_col).distinct().collect()]
+    lines = (spark.read.text(paths)
+             .select(F.col("_metadata.file_path").alias("__key"), F.col("_metadata.file_block_start").alias("__start"),
+                     F.monotonically_increasing_id().alias("__pos"), "value")
+             .filter(F.col("__start") == 0))
+    first = lines.groupBy("__key").agg(F.min_by("value", "__pos").alias("__line"))
+    names = F.transform(F.split(F.regexp_replace("__line", "^\ufeff", ""), ","),
+                        lambda h: F.regexp_replace(F.trim(h), '^"|"$', ""))
+    headers = first.select("__key", names.alias("header"))
+    keyed = files.drop("header").withColumn("__key", F.col("file_key") if "file_key" in files.columns
+                                            else F.col(location_col))
+    return keyed.join(bounded(headers), "__key", "left").drop("__key")
 
 
 def read_snapshot_csv(spark: SparkSession, files: DataFrame, spec: Sequence[Field] = SUMMARY_SPEC,
