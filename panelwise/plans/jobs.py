@@ -612,6 +612,11 @@ def listing_history_apply(spark: SparkSession, data_dir: str, warehouse: Warehou
     return store.read()
 
 
+def price_change_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings whose price rose, fell or stayed since their previous version, per district and snapshot."""
+    return measures.price_change_distribution(incremental.scd2_build(_landing(spark, data_dir).staged))
+
+
 def history_change_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions per listing and how often the price changed."""
     return measures.history_stats(incremental.scd2_build(_landing(spark, data_dir).staged))

@@ -493,3 +493,33 @@ def listing_churn(fact: DataFrame) -> DataFrame:
     gone = (counts.withColumn("gone_listings", F.coalesce(F.lag("__leaving").over(by_city), F.lit(0)).cast("bigint"))
             .drop("__leaving"))
     return gone
+
+
+def price_change_distribution(history: DataFrame) -> DataFrame:
+    """Per district and snapshot: versions whose price rose, fell or stayed since the listing's previous version.
+
+    Works on the version history (one version per listing and snapshot).
+    A version without a previous one is not compared; one where either price
+    is NULL counts as ``unknown``.  ``rose_share`` is rose / (rose + fell +
+    unchanged), NULL when nothing was comparable.  The window runs per
+    listing, bounded by its snapshots.
+    """
+    w = Window.partitionBy("listing_key").orderBy("valid_from")
+    prev = F.lag("price_eur").over(w)
+    has_prev = F.lag("valid_from").over(w).isNotNull()
+    marked = history.withColumns({
+        "district": F.coalesce("district", "subdistrict"),
+        "__cmp": F.when(~has_prev, F.lit(None))
+                  .when(F.col("price_eur").isNull() | prev.isNull(), "unknown")
+                  .when(F.col("price_eur") > prev, "rose")
+                  .when(F.col("price_eur") < prev, "fell").otherwise("unchanged"),
+    })
+    out = marked.groupBy("city", "district", "snapshot_date").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count("__cmp").alias("with_previous"),
+        F.count_if(F.col("__cmp") == "rose").alias("rose"),
+        F.count_if(F.col("__cmp") == "fell").alias("fell"),
+        F.count_if(F.col("__cmp") == "unchanged").alias("unchanged"),
+        F.count_if(F.col("__cmp") == "unknown").alias("unknown"),
+    )
+    return out.withColumn("rose_share", safe_divide("rose", F.col("rose") + F.col("fell") + F.col("unchanged")))
