@@ -205,7 +205,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         members = members.join(firsts.select("band", "key", "first"), ["band", "key"]).filter("text_id > first")
         pairs = written(members.select("first", F.col("text_id").alias("other")).distinct(), "pairs")
         wanted = pairs.select(F.col("first").alias("doc_id")).union(pairs.select("other")).distinct()
-        needed = written(documents.join(wanted, "doc_id", "left_semi").withColumnRenamed("doc_id", "text_id"), "candidate-texts")
+        # The list of candidates grows with the corpus, so it is never broadcast.
+        needed = written(documents.join(wanted.hint("merge"), "doc_id", "left_semi").withColumnRenamed("doc_id", "text_id"), "candidate-texts")
         found = _links(pairs, needed.dropDuplicates(["text_id"]), rarity)
         links.append(found.filter("similar").select("first", "other"))
         members = written(members.join(found.filter("not similar"), (members["first"] == found["first"]) & (members["text_id"] == found["other"]), "left_semi")
