@@ -58,12 +58,12 @@ def first_digits(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return starts, stops, digits[starts]
 
 
-def _packed(group: np.ndarray, columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+def _packed(group: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row per group, with a list of each column's values."""
     order = np.argsort(group, kind="stable")
     names, first = np.unique(group[order], return_index=True)
     ends = pa.array(np.append(first, len(order)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(ends, (c if isinstance(c, pa.Array) else pa.array(c)).take(pa.array(order))) for c in columns.values()]
+    lists = [pa.ListArray.from_arrays(ends, pa.array(c[order])) for c in columns.values()]
     return pa.record_batch([pa.array(names.astype(np.int64)), *lists], ["group", *columns])
 
 
@@ -103,8 +103,9 @@ def _shared_digits(documents: DataFrame, groups: int) -> DataFrame:
             # Digits that several documents of this block have are known to be shared: they only pass through.
             digits, docs = np.concatenate([digits[leads], digits[shared]]), np.concatenate([docs[leads], docs[shared]])
             known = np.arange(len(digits)) >= leads.sum()
-            group = np.where(known, groups + docs % groups, (digits >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
-            yield _packed(group, {"digits": digits.view(np.int64), "docs": docs})
+            group = np.where(known, groups + docs % groups, (digits >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
+            # The group stands for the upper half of a digit; a rare false match only costs a comparison later.
+            yield _packed(group, {"digits": digits.astype(np.uint32).view(np.int32), "docs": docs})
 
     def join(table: pa.Table) -> pa.Table:
         digits, docs = _flat(table, "digits"), _flat(table, "docs")
@@ -114,15 +115,14 @@ def _shared_digits(documents: DataFrame, groups: int) -> DataFrame:
         rows = _packed(docs, {"digits": digits})
         return pa.table({"doc_id": rows.column(0), "digits": rows.column(1)})
 
-    return (documents.mapInArrow(spread, "group long, digits array<long>, docs array<long>").groupBy("group")
-            .applyInArrow(join, "doc_id long, digits array<long>").groupBy("doc_id").agg(F.flatten(F.collect_list("digits")).alias("digits")))
+    return (documents.mapInArrow(spread, "group long, digits array<int>, docs array<long>").groupBy("group")
+            .applyInArrow(join, "doc_id long, digits array<int>").groupBy("doc_id").agg(F.flatten(F.collect_list("digits")).alias("digits")))
 
 
-def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """The byte ranges as an Arrow column."""
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    index = np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[index])])
+def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes of the ranges, one after the other."""
+    ends = np.cumsum(sizes)
+    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)]
 
 
 def _repeated_ranges(texts: DataFrame, groups: int) -> DataFrame:
@@ -134,30 +134,39 @@ def _repeated_ranges(texts: DataFrame, groups: int) -> DataFrame:
     def spread(batches):
         for batch in batches:
             ids, versions, lists = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
-            shared, counts = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.diff(lists.offsets.to_numpy())
+            shared, counts = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint32).astype(np.uint64), np.diff(lists.offsets.to_numpy())
             wanted = np.sort(mix(shared + mix(np.repeat(np.arange(len(ids), dtype=np.uint64), counts))))
+            parts = []
             for first, data, at in text_slices(batch.column(2)):
                 starts, stops, digits = first_digits(data, at)
                 row = first + owners(at, starts)
-                keys = mix(digits + mix(row.astype(np.uint64)))
+                keys = mix((digits & np.uint64(0xFFFFFFFF)) + mix(row.astype(np.uint64)))
                 hit = np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)
                 keep = wanted[hit] == keys if len(wanted) else np.zeros(len(keys), bool)
-                starts, stops, digits, row = starts[keep], stops[keep], digits[keep], row[keep]
-                if not len(starts):
-                    continue
-                size = stops - starts + WINDOW - 1
-                leads = _earliest(SpanHasher(data)(starts, starts + size), ids[row])[0] == ids[row]
-                # A passage that a smaller document of this slice has as a whole is repeated as a whole.
-                group = np.where(leads, (digits >> np.uint64(20)) % np.uint64(groups), groups + row % groups).astype(np.int64)
-                sent = np.where(leads, size, 0)
-                yield _packed(group, {"docs": ids[row], "versions": versions[row], "starts": starts - at[row - first],
-                                      "sizes": size, "passages": _gather(data, starts, sent)})
+                starts, size, row = starts[keep], (stops - starts)[keep] + WINDOW - 1, row[keep]
+                parts.append((row, starts - at[row - first], size, digits[keep], SpanHasher(data)(starts, starts + size), data, starts))
+            if not parts:
+                continue
+            row, starts, size, digits, passages = (np.concatenate(x) for x in list(zip(*parts))[:5])
+            # A passage that a smaller document of this block has as a whole is repeated as a whole.
+            leads = _earliest(passages, ids[row])[0] == ids[row]
+            group = np.where(leads, (digits >> np.uint64(32)) % np.uint64(groups), groups + row % groups).astype(np.int64)
+            out = _packed(group, {"docs": ids[row], "versions": versions[row], "starts": starts, "sizes": size})
+            # The bytes of the leading passages in the order of the groups, compressed group by group.
+            cuts = np.cumsum([0, *(len(p[0]) for p in parts)])
+            text = np.concatenate([_gather(p[5], p[6][leads[k:n]], p[2][leads[k:n]]) for p, k, n in zip(parts, cuts, cuts[1:])])
+            led, order = size[leads], np.argsort(group[leads], kind="stable")
+            text = _gather(text, (np.cumsum(led) - led)[order], led[order])
+            names = out.column(0).to_numpy()
+            ends = np.concatenate([[0], np.cumsum(np.bincount(np.searchsorted(names, group[leads]), led, len(names)).astype(np.int64))])
+            yield out.append_column("passages", pa.array([pa.compress(text[k:n].tobytes(), "zstd", asbytes=True) for k, n in zip(ends, ends[1:])], pa.binary()))
 
     def compare(table: pa.Table) -> pa.Table:
         docs, versions, starts, sizes = (_flat(table, c) for c in ("docs", "versions", "starts", "sizes"))
         if table.column("group")[0].as_py() < groups:
-            passages = pa.concat_arrays([c.flatten() for c in table.column("passages").chunks])
-            (_, data, at), = text_slices(passages, 1 << 62)
+            lengths = [int(np.sum(x.values.to_numpy())) for x in table.column("sizes")]
+            data = np.frombuffer(b"".join(pa.decompress(x.as_py(), n, "zstd", asbytes=True) for x, n in zip(table.column("passages"), lengths)), np.uint8)
+            at = np.cumsum(sizes) - sizes
             windows = sizes - WINDOW + 1
             before = np.concatenate([[0], np.cumsum(windows)])
             passage = np.repeat(np.arange(len(sizes)), windows)
@@ -176,7 +185,7 @@ def _repeated_ranges(texts: DataFrame, groups: int) -> DataFrame:
             docs, versions, sizes, starts = docs[owner], versions[owner], inner[last] - inner[run] + WINDOW, starts[owner] + inner[run]
         return pa.table({"doc_id": docs, "version": versions, "start": starts, "end": starts + sizes})
 
-    lists = "docs array<long>, versions array<long>, starts array<long>, sizes array<long>, passages array<binary>"
+    lists = "docs array<long>, versions array<long>, starts array<long>, sizes array<long>, passages binary"
     return (texts.mapInArrow(spread, f"group long, {lists}").groupBy("group")
             .applyInArrow(compare, "doc_id long, version long, start long, end long"))
 
