@@ -17,9 +17,7 @@ __all__ = [
     "count_where",
     "share_where",
     "median_where",
-    "mean_where",
     "exact_mean",
-    "distinct_where",
     "bucket_share",
 ]
 
@@ -49,31 +47,18 @@ def median_where(value: Column | str, pred: Column | None = None) -> Column:
 def exact_mean(value: Column | str, digits: int | None = None, integral: bool = False) -> Column:
     """Mean that skips NULL, exact before rounding.
 
-    Integer columns are summed as integers and divided exactly; doubles are
-    summed as ``decimal(28,12)``.
+    Integer columns are summed as integers and divided exactly.  Doubles are
+    summed as ``decimal(28,12)`` if the mean is rounded, which needs values
+    under 1e16, and as they are otherwise.
     """
     value = _col(value)
     if integral:
         if digits is None:
             return F.sum(value) / F.count(value)
         return round_ratio(F.sum(value), F.count(value), digits)
-    mean = F.avg(value.cast("decimal(28,12)"))
-    if digits is not None:
-        mean = F.round(mean, digits)
-    return mean.cast("double")
-
-
-def mean_where(value: Column | str, pred: Column | None = None, digits: int | None = None,
-               integral: bool = False) -> Column:
-    """:func:`exact_mean` over rows where ``pred`` holds."""
-    value = _col(value)
-    return exact_mean(value if pred is None else F.when(pred, value), digits, integral)
-
-
-def distinct_where(value: Column | str, pred: Column | None = None) -> Column:
-    """Exact number of distinct non-NULL values among rows where ``pred`` holds."""
-    value = _col(value)
-    return F.count_distinct(value if pred is None else F.when(pred, value))
+    if digits is None:
+        return F.avg(value)
+    return F.round(F.avg(value.cast("decimal(28,12)")), digits).cast("double")
 
 
 def bucket_share(value: Column | str, lo: int | None, hi: int | None, digits: int | None = 4) -> Column:

@@ -1,8 +1,7 @@
-"""Joins: size-checked lookups, as-of lookups, anti- and semi-joins.
+"""Joins: lookups, as-of lookups, anti- and semi-joins.
 
-A side is broadcast only after its row count has been proven to lie under a
-bound; otherwise the join is left to Spark (sort-merge, or a broadcast that
-adaptive execution picks from runtime statistics).
+No side carries a broadcast hint: Spark broadcasts a lookup whose file size or
+measured size is under its own threshold and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -12,41 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast without further thought.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-# Largest optimizer size estimate, in bytes, accepted without counting rows
-# (estimates of Parquet scans are compressed sizes, so the bound is kept low).
-DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (an upper bound for scans, filters and projections)."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        return None
-
-
-def bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-            max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Hint ``df`` for broadcast only when its size is proven small.
-
-    The optimizer's size estimate decides without running anything when it
-    is under ``max_bytes``; otherwise the rows are counted, reading at most
-    ``max_rows + 1`` of them.  A large side is returned unhinted, so Spark
-    falls back to a shuffle join (or adaptive execution broadcasts it from
-    runtime statistics).
-    """
-    size = estimated_bytes(df)
-    if size is not None and size <= max_bytes:
-        return F.broadcast(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def enrich(df: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left",
-           max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def enrich(df: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``df`` to a lookup on shared key names (``USING``).
 
     ``how="left"`` keeps every row of ``df`` and leaves lookup columns NULL
@@ -54,7 +20,7 @@ def enrich(df: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str
     count.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return df.join(bounded(lookup, max_broadcast_rows), keys, how)
+    return df.join(lookup, keys, how)
 
 
 def previous_valid(df: DataFrame, keys: Sequence[str], order: str, value: str,
@@ -79,12 +45,6 @@ def orphans(child: DataFrame, key: str, parent: DataFrame, field: str) -> DataFr
             .join(parents, F.col(key) == F.col("__parent_key"), "left_anti"))
 
 
-def slice_by(fact: DataFrame, dim: DataFrame, keys: str | Sequence[str], predicate: Column) -> DataFrame:
-    """Rows of ``fact`` whose dimension row satisfies ``predicate`` (semi-join)."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return fact.join(dim.filter(predicate).select(*keys).distinct(), keys, "left_semi")
-
-
 def newer_than(df: DataFrame, target: DataFrame, col: str) -> DataFrame:
     """Rows of ``df`` whose ``col`` is later than the largest ``col`` of ``target``.
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwise.operators.joins import bounded
 from panelwise.session import checkpoint_dir
 
 
@@ -44,7 +43,7 @@ def dense_row_id(df: DataFrame, order: Sequence[str], name: str, partitions: int
         "__offset",
         F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("__pid", "__offset")
-    return (stable.join(bounded(offsets), "__pid")
+    return (stable.join(offsets, "__pid")
             .withColumn(name, (F.col("__offset") + F.col("__idx") + 1).cast("bigint"))
             .drop("__pid", "__idx", "__offset"))
 

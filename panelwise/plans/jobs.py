@@ -667,6 +667,16 @@ def load_summary_snapshots_written(spark: SparkSession, data_dir: str) -> DataFr
     return run_summary_load(spark, data_dir)[0]
 
 
+def load_area_lists_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the area lookup table and return it."""
+    return Warehouse(spark).write("area_lists", load_area_lists(spark, data_dir))
+
+
+def load_room_type_seed_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the room-type lookup table with its declared types and return it."""
+    return Warehouse(spark).write("room_type_mapping", load_room_type_seed(spark, data_dir))
+
+
 def summary_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of the summary load, written as the replaced load log."""
     return run_summary_load(spark, data_dir)[1].orderBy("city", "snapshot_date", "source_file")

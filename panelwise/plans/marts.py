@@ -129,7 +129,8 @@ def row_kpi_aggregates() -> list[Column]:
         n.alias("listing_count"),
         count_where(F.col("is_entire_home")).alias("entire_home_count"),
         count_where(F.col("has_price")).alias("listings_with_price"),
-        round_half_up(median_where("price_eur", usable()), 2).alias("median_price_eur"),
+        # Two prices' midpoint has no exact double: 10.005 would round down.
+        F.round(median_where("price_eur", usable()).cast("decimal(24,6)"), 2).cast("double").alias("median_price_eur"),
         exact_mean(F.when(usable(), F.col("price_eur")), 2).alias("avg_price_eur"),
         count_where(F.col("is_price_outlier")).alias("price_outlier_count"),
         F.sum("availability_365").alias("__avail_sum"), F.count("availability_365").alias("__avail_n"),

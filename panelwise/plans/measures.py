@@ -24,7 +24,6 @@ from panelwise.functions.scalar import (
     GERMAN_MONTHS, annualize, format_amount, month_label, ratio_minus_one, relative_change, round_ratio,
     safe_divide, years_between,
 )
-from panelwise.operators.joins import bounded
 from panelwise.operators.ranking import join_labels, top_k_with_ties
 from panelwise.plans.marts import kpi_table, usable
 
@@ -123,7 +122,7 @@ def baseline(fact: DataFrame, endpoints: DataFrame | None = None, by: list[str]
         return out.withColumns({"pinned_date": F.lit(None).cast("date"), "pinned_median": F.lit(None).cast("double")})
     pins = endpoints.select(*by, F.col("start_date").alias("pinned_date"))
     at = per_date.select(*by, F.col("snapshot_date").alias("pinned_date"), F.col("median").alias("pinned_median"))
-    return (out.join(bounded(pins), by, "left").join(at, [*by, "pinned_date"], "left")
+    return (out.join(pins, by, "left").join(at, [*by, "pinned_date"], "left")
             .select(*by, "baseline_date", "baseline_median", "pinned_date", "pinned_median"))
 
 
@@ -179,7 +178,7 @@ def cagr_pinned(fact: DataFrame, endpoints: DataFrame, by: list[str] = ["city"])
     per_date = entire_medians(fact, by)
     fallback = cagr(fact, by).select(*by, "first_date", "last_date")
     pins = endpoints.select(*by, "start_date", "end_date")
-    dates = (fallback.join(bounded(pins), by, "left").select(
+    dates = (fallback.join(pins, by, "left").select(
         *by, F.coalesce("start_date", "first_date").alias("start_date"),
         F.when(F.col("start_date").isNotNull(), F.col("end_date")).otherwise(F.col("last_date")).alias("end_date")))
     at = per_date.select(*by, "snapshot_date", "median")
@@ -230,7 +229,7 @@ def latest_gap(fact: DataFrame, by: list[str] = DISTRICT, scope: list[str] = ["c
     marks = ranked.filter(F.col("__r") <= 2).groupBy(*scope).agg(
         F.max(F.when(F.col("__r") == 1, F.col("snapshot_date"))).alias("last_date"),
         F.max(F.when(F.col("__r") == 2, F.col("snapshot_date"))).alias("prev_date"))
-    marked = fact.join(bounded(marks), scope, "inner")
+    marked = fact.join(marks, scope, "inner")
     out = marked.groupBy(*by, "last_date", "prev_date").agg(
         median_where("price_eur", usable_entire() & (F.col("snapshot_date") == F.col("last_date"))).alias("last_median"),
         median_where("price_eur", usable_entire() & (F.col("snapshot_date") == F.col("prev_date"))).alias("prev_median"),
@@ -242,7 +241,7 @@ def latest_gap(fact: DataFrame, by: list[str] = DISTRICT, scope: list[str] = ["c
 def latest_summary(fact: DataFrame, by: list[str] = ["city"]) -> DataFrame:
     """At each group's newest date: entire count, usable entire count, share and caption."""
     newest = fact.groupBy(*by).agg(F.max("snapshot_date").alias("snapshot_date"))
-    latest = fact.join(bounded(newest), [*by, "snapshot_date"], "left_semi")
+    latest = fact.join(newest, [*by, "snapshot_date"], "left_semi")
     entire = count_where(F.col("is_entire_home"))
     good = count_where(usable_entire())
     return latest.groupBy(*by).agg(
@@ -443,11 +442,6 @@ def city_kpis(fact: DataFrame) -> DataFrame:
     return kpi_table(fact, CITY_DATE).select(*CITY_DATE, *wanted)
 
 
-def threshold_literal(value: float) -> Column:
-    """A decimal literal, so thresholds compare exactly."""
-    return F.lit(Decimal(str(value)))
-
-
 def history_stats(history: DataFrame) -> DataFrame:
     """Per listing: versions, price changes between consecutive versions, first and last date.
 
@@ -478,7 +472,7 @@ def listing_churn(fact: DataFrame) -> DataFrame:
     calendar = dates.withColumns({"city_prev": F.lag("snapshot_date").over(by_city),
                                   "city_next": F.lead("snapshot_date").over(by_city)})
     by_listing = Window.partitionBy("city", "listing_id").orderBy("snapshot_date")
-    marked = (present.join(bounded(calendar), ["city", "snapshot_date"])
+    marked = (present.join(calendar, ["city", "snapshot_date"])
               .withColumns({"own_prev": F.lag("snapshot_date").over(by_listing),
                             "own_next": F.lead("snapshot_date").over(by_listing)}))
     status = (F.when(F.col("own_prev").isNull(), "new")

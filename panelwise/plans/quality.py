@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.scalar import round_ratio
-from panelwise.operators.joins import bounded, orphans
+from panelwise.operators.joins import orphans
 from panelwise.plans.marts import PRICE_CAP
 
 
@@ -64,7 +64,7 @@ def accepted_values(checks: Iterable[tuple[str, DataFrame, str, DataFrame]]) ->
         ok = allowed.select(F.col(allowed.columns[0]).cast("string").alias("__ok")).distinct()
         bad = (df.filter(F.col(col).isNotNull()).groupBy(F.col(col).cast("string").alias("value"))
                .agg(F.count(F.lit(1)).alias("rows")))
-        frames.append(bad.join(bounded(ok), F.col("value") == F.col("__ok"), "left_anti")
+        frames.append(bad.join(ok, F.col("value") == F.col("__ok"), "left_anti")
                       .select(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"), "value", "rows"))
     return _stack(frames)
 
@@ -153,7 +153,7 @@ def reconcile(detail: DataFrame, summary: DataFrame, keys: Sequence[str] = ("cit
     keys = list(keys)
     d = detail.select(*keys, id_col).distinct().withColumn("__d", F.lit(True))
     pairs = d.select(*keys).distinct()
-    s = (summary.select(*keys, id_col).join(bounded(pairs), keys, "left_semi").distinct()
+    s = (summary.select(*keys, id_col).join(pairs, keys, "left_semi").distinct()
          .withColumn("__s", F.lit(True)))
     both = d.join(s, [*keys, id_col], "full")
     out = both.groupBy(*keys).agg(

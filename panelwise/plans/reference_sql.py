@@ -352,53 +352,6 @@ FROM kpis k JOIN shape s
  AND k.city = s.city AND k.district IS NOT DISTINCT FROM s.district
 """
 
-DISTRICT_SNAPSHOT_DIMENSION = DISTRICT_KPIS.replace(
-    LISTING_FACT_CTES, LISTING_FACT_CTES.rstrip() + ",\nkpis AS (", 1
-).rstrip() + f"""
-), shape AS (
-  SELECT district_key, city, district, snapshot_date,
-         round(CAST(median(availability_365) AS DECIMAL(20,2)), 1)::DOUBLE AS med_av,
-         {_share4("count(*) FILTER (WHERE availability_365 = 0)", "count(*)")} AS sh0,
-         {_share4("count(*) FILTER (WHERE availability_365 >= 300)", "count(*)")} AS sh300,
-         {_round1_mean("availability_365", "availability_365 > 0")} AS act
-  FROM fact GROUP BY district_key, city, district, snapshot_date
-), joined AS (
-  SELECT k.*, s.med_av, s.sh0, s.sh300, s.act,
-         (SELECT max(p.snapshot_date) FROM kpis p
-           WHERE p.district_key = k.district_key AND p.snapshot_date < k.snapshot_date
-             AND p.median_price_eur IS NOT NULL) AS prev_date
-  FROM kpis k JOIN shape s
-    ON k.district_key = s.district_key AND k.snapshot_date = s.snapshot_date
-   AND k.city = s.city AND k.district IS NOT DISTINCT FROM s.district
-), withprev AS (
-  SELECT j.*, p.median_price_eur AS prev_median
-  FROM joined j LEFT JOIN kpis p ON p.district_key = j.district_key AND p.snapshot_date = j.prev_date
-)
-SELECT row_number() OVER (ORDER BY district_key, snapshot_date) AS district_snapshot_id,
-       district_key, city, district, snapshot_date,
-       ['Januar','Februar','März','April','Mai','Juni','Juli','August','September','Oktober','November','Dezember'][month(snapshot_date)]
-         || ' ' || CAST(year(snapshot_date) AS VARCHAR) AS snapshot_label,
-       listing_count AS district_listing_count, entire_home_count AS district_entire_home_count,
-       entire_home_share AS district_entire_home_share, listings_with_price AS district_listings_with_price,
-       price_coverage_share AS district_price_coverage_share, median_price_eur AS district_median_price_eur,
-       avg_price_eur AS district_avg_price_eur, price_outlier_count AS district_price_outlier_count,
-       avg_availability_365 AS district_avg_availability_365, med_av AS district_median_availability_365,
-       sh0 AS district_share_availability_zero, sh300 AS district_share_availability_300plus,
-       act AS district_avg_availability_active, avg_reviews_ltm AS district_avg_reviews_ltm,
-       host_count AS district_host_count, commercial_host_count AS district_commercial_host_count,
-       commercial_host_share AS district_commercial_host_share,
-       listings_from_commercial_hosts_share AS district_commercial_listings_share,
-       CASE WHEN median_price_eur IS NOT NULL THEN prev_median END AS district_prev_median_price_eur,
-       CASE WHEN median_price_eur IS NOT NULL THEN prev_date END AS district_prev_snapshot_date,
-       CASE WHEN median_price_eur IS NOT NULL THEN
-         round(CAST(median_price_eur AS DECIMAL(24,6)) - CAST(prev_median AS DECIMAL(24,6)), 2)::DOUBLE END
-         AS district_price_change_eur,
-       CASE WHEN median_price_eur IS NOT NULL AND prev_median <> 0 THEN
-         round((CAST(median_price_eur AS DECIMAL(24,6)) - CAST(prev_median AS DECIMAL(24,6)))
-               / CAST(prev_median AS DECIMAL(24,6)), 4)::DOUBLE END AS district_price_change_share
-FROM withprev
-"""
-
 CITY_KPIS = LISTING_FACT_CTES + f"""
 SELECT city, snapshot_date, count(*) AS listing_count,
        {_share4("count(*) FILTER (WHERE is_entire_home)", "count(*)")} AS entire_home_share,
@@ -708,7 +661,6 @@ BY_QUERY.update({
     "stage_areas": STAGE_AREAS,
     "area_dimension": AREA_DIMENSION,
     "availability_profile": AVAILABILITY_PROFILE,
-    "district_snapshot_dimension": DISTRICT_SNAPSHOT_DIMENSION,
     "city_kpis": CITY_KPIS,
     "price_baseline": PRICE_BASELINE,
     "annualized_price_index": ANNUALIZED_PRICE_INDEX,

@@ -15,7 +15,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.operators.joins import bounded
 from panelwise.session import checkpoint_dir
 
 SUMMARY_PATTERN = r"^vis/(.+)-(\d{4}-\d{2}-\d{2})-listings\.csv$"
@@ -84,8 +83,8 @@ def discover_snapshots(files: DataFrame, slugs: DataFrame, require: bool = True)
     for name, typ in (("manifest_city", "string"), ("manifest_date", "date"), ("subdistrict_from", "string")):
         if name not in files.columns:
             files = files.withColumn(name, F.lit(None).cast(typ))
-    lookup = bounded(slugs.select(F.col("slug").alias("__slug"), F.col("city").alias("__slug_city")))
-    folders = bounded(slugs.select(F.lower(F.col("city")).alias("__folder"), F.col("city").alias("__folder_city")))
+    lookup = slugs.select(F.col("slug").alias("__slug"), F.col("city").alias("__slug_city"))
+    folders = slugs.select(F.lower(F.col("city")).alias("__folder"), F.col("city").alias("__folder_city"))
 
     path = F.col("source_file")
     s_slug = F.regexp_extract(path, SUMMARY_PATTERN, 1)

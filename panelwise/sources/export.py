@@ -78,6 +78,7 @@ def write_locale_csv(df: DataFrame, path: str, order_by: Sequence[str], single_f
         text = text.coalesce(1)
     (text.write.mode("overwrite").option("header", "true").option("sep", ";").option("quote", '"')
      .option("escape", '"').option("lineSep", "\n").option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("encoding", "UTF-8").csv(path))
     result = obs.get
     return {"row_count": int(result.get("row_count", 0)), "rewritten_fields": int(result.get("rewritten_fields", 0))}

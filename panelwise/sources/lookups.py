@@ -25,24 +25,6 @@ def load_area_lists(areas: DataFrame) -> DataFrame:
                     F.col("neighbourhood").cast("string").alias("subdistrict")))
 
 
-def read_area_csv(spark: SparkSession, paths_by_city: dict[str, str]) -> DataFrame:
-    """Read one ``neighbourhood_group,neighbourhood`` CSV per city and tag the city."""
-    frames = []
-    for city, path in paths_by_city.items():
-        frames.append(spark.read.option("header", "true").csv(path)
-                      .select(F.lit(city).alias("city"),
-                              F.col("neighbourhood_group"), F.col("neighbourhood")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return load_area_lists(out)
-
-
 def load_room_types(room_types: DataFrame) -> DataFrame:
     """The room-type lookup with its declared string columns."""
     return room_types.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ROOM_TYPE_SCHEMA])
-
-
-def read_seed(spark: SparkSession, path: str, schema: T.StructType = ROOM_TYPE_SCHEMA) -> DataFrame:
-    """Read a typed CSV seed with a header."""
-    return spark.read.schema(schema).option("header", "true").csv(path)

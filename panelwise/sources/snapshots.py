@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.functions.scalar import clean_text, parse_flag, parse_money
-from panelwise.operators.joins import bounded
 
 
 @dataclass(frozen=True)
@@ -150,7 +149,7 @@ def conform_rows(rows: DataFrame, files: DataFrame, spec: Sequence[Field] = SUMM
     text_sources = [c for c in OVERRIDE_SOURCES if c in row_types]
     flags = header_flags(files, spec, text_sources).withColumnRenamed("source_file", "__file")
     key = file_key if file_key is not None else F.col("source_file")
-    joined = rows.withColumn("__file", key).join(bounded(flags), "__file", "inner")
+    joined = rows.withColumn("__file", key).join(flags, "__file", "inner")
 
     out = []
     for f in spec:
@@ -222,7 +221,7 @@ def with_headers(spark: SparkSession, files: DataFrame, location_col: str = "loc
     headers = first.select("__key", names.alias("header"))
     keyed = files.drop("header").withColumn("__key", F.col("file_key") if "file_key" in files.columns
                                             else F.col(location_col))
-    return keyed.join(bounded(headers), "__key", "left").drop("__key")
+    return keyed.join(headers, "__key", "left").drop("__key")
 
 
 def read_snapshot_csv(spark: SparkSession, files: DataFrame, spec: Sequence[Field] = SUMMARY_SPEC,
@@ -254,7 +253,7 @@ def read_snapshot_csv(spark: SparkSession, files: DataFrame, spec: Sequence[Fiel
     meta = files.select(F.col(key_col).alias("__key"), source.alias("source_file"), "city",
                         F.col("snapshot_date").cast("date").alias("snapshot_date"))
     rows = rows.drop(*[c for c in ("source_file", "city", "snapshot_date") if c in rows.columns])
-    rows = rows.join(bounded(meta), "__key", "inner").drop("__key")
+    rows = rows.join(meta, "__key", "inner").drop("__key")
     if "id" in rows.columns:
         rows = rows.withColumnRenamed("id", "listing_id")
     file_meta = files.select(source.alias("source_file"), "header", "subdistrict_from")

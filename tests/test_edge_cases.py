@@ -93,3 +93,25 @@ def test_median_is_null_not_zero_without_rows(spark):
     fact = make_fact(spark, [{"price_eur": None, "room_type": "Private room"}])
     row = measures.median_price(fact).first()
     assert row["median_all"] is None and row["median_entire"] is None and row["usable_count"] == 0
+
+
+def test_midpoint_of_two_prices_rounds_up(spark):
+    fact = make_fact(spark, [{"price_eur": 10.0}, {"price_eur": 10.01}])
+    assert marts.district_kpis(fact).first()["median_price_eur"] == 10.01
+
+
+def test_huge_price_does_not_end_the_estimator_comparison(spark):
+    fact = make_fact(spark, [{"price_eur": 1e17}, {"price_eur": 100.0}])
+    row = measures.estimator_comparison(fact).first()
+    assert row["mean_priced"] == (1e17 + 100.0) / 2 and row["mean_usable"] == 100.0
+
+
+def test_measures_start_no_job_before_they_are_read(spark):
+    fact = make_fact(spark, [{"snapshot_date": D1, "price_eur": 100.0}, {"snapshot_date": D2, "price_eur": 110.0}])
+    spark.sparkContext.setJobGroup("building", "plans only")
+    try:
+        measures.latest_summary(fact)
+        measures.price_index(fact)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

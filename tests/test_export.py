@@ -42,3 +42,11 @@ def test_before_date_leaves_undated_tables(spark):
     df = _table(spark)
     assert export.before_date(df, dt.date(2026, 3, 1), "day").count() == 1
     assert export.before_date(df, dt.date(2026, 3, 1), "missing").count() == 3
+
+
+def test_export_keeps_spaces_around_text(spark, tmp_path):
+    df = spark.createDataFrame([(1, "  Nord "), (2, "Bachgarten ")], "id bigint, name string")
+    export.write_locale_csv(df, str(tmp_path / "t.csv"), ["id"], single_file=True)
+    [part] = glob.glob(str(tmp_path / "t.csv" / "part-*.csv"))
+    assert open(part, encoding="utf-8-sig").read() == "id;name\n1;  Nord \n2;Bachgarten \n"
+    assert [r.name for r in export.read_locale_csv(spark, str(tmp_path / "t.csv"), df.schema).orderBy("id").collect()] == ["  Nord ", "Bachgarten "]
