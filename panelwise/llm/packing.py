@@ -11,6 +11,7 @@ one group holds the last few.  No task ever sees all pieces.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,7 +32,7 @@ NEARLY_FULL = 16
 GROUP_PIECES = 100_000
 FAN_IN = 8
 #: Words whose ids a worker remembers; frequent words come early.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 class WordEncoder:
@@ -49,18 +50,36 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of new words.  Most are known but for a capital or a sign at the end."""
+        roots = {w: _root(w) for w in words}
+        unknown = list({r for root in roots.values() for r in root if r not in self.known})
+        codes = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
+        new = {root: pack_ids(e.ids) for root, e in zip(unknown, codes)}
+        found = new | {w: b"".join([new[r] if r in new else self.known[r] for r in root]) for w, root in roots.items()}
+        if len(self.known) < REMEMBERED:
+            self.known.update(found)
+        return found
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             words = text.replace("\n", " ").split(" ")
-            missing = [word for word in set(words) if word not in self.known]
-            codes = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            new = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(missing, codes)}
-            if len(self.known) < REMEMBERED:
-                self.known.update(new)
-                new = {}
+            new = self._learn([word for word in set(words) if word not in self.known])
             yield b"".join([new[w] if w in new else self.known[w] for w in words] if new else map(self.known.__getitem__, words))
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _root(word: str) -> tuple[str, ...]:
+    """Parts that the splitter encodes one by one: a word in lower case and the sign after it."""
+    if word[-1:] in (".", ",") and word[:-1].isalpha():
+        return *_root(word[:-1]), word[-1]
+    # A capital sigma has two small forms, and the vocabulary's choice isn't Python's.
+    return (word.lower() if word.isalpha() and "\u03a3" not in word else word,)
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
