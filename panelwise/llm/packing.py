@@ -32,7 +32,7 @@ NEARLY_FULL = 16
 GROUP_PIECES = 100_000
 FAN_IN = 8
 #: Words whose ids a worker remembers; frequent words come early.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 class WordEncoder:
