@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +33,8 @@ GROUP_PIECES = 100_000
 FAN_IN = 8
 #: Words whose ids a worker remembers; frequent words come early.
 REMEMBERED = 250_000
+#: New words encoded at once; each needs far more memory than its ids.
+ENCODED_AT_ONCE = 20_000
 
 
 class WordEncoder:
@@ -54,14 +56,16 @@ class WordEncoder:
         """Ids of new words.  Most are known but for a capital or a sign at the end."""
         roots = {w: _root(w) for w in words}
         unknown = list({r for root in roots.values() for r in root if r not in self.known})
-        codes = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-        new = {root: pack_ids(e.ids) for root, e in zip(unknown, codes)}
+        new: dict[str, bytes] = {}
+        for k in range(0, len(unknown), ENCODED_AT_ONCE):
+            part = unknown[k:k + ENCODED_AT_ONCE]
+            new.update((root, pack_ids(e.ids)) for root, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)))
         found = new | {w: b"".join([new[r] if r in new else self.known[r] for r in root]) for w, root in roots.items()}
         if len(self.known) < REMEMBERED:
             self.known.update(found)
         return found
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         for text in texts:
             words = text.replace("\n", " ").split(" ")
             new = self._learn([word for word in set(words) if word not in self.known])
@@ -96,7 +100,7 @@ def token_pieces(text: Column | str, vocabulary: str, length: int = SEQUENCE_TOK
     @F.arrow_udf(T.ArrayType(T.StructType([T.StructField(*f) for f in fields])))
     def pieces(texts: pa.Array) -> pa.Array:
         ends, rows = [0], []
-        for ids in encoder(vocabulary).encode([x.as_py() or "" for x in texts]):
+        for ids in encoder(vocabulary).encode(x.as_py() or "" for x in texts):
             ids = memoryview(ids + end)
             for k in range(0, len(ids), 4 * length):
                 part = ids[k:k + 4 * length]
