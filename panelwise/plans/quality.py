@@ -73,8 +73,9 @@ def relationships(checks: Iterable[tuple[str, DataFrame, str, DataFrame, str]])
     """One row per orphan non-NULL child value with the number of child rows carrying it."""
     frames = []
     for name, child, col, parent, field in checks:
-        lost = orphans(child.select(col), col, parent, field)
-        frames.append(lost.groupBy(F.col(col).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        # Counted first: a value that many rows share is one row when it meets the parents.
+        counted = child.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+        frames.append(orphans(counted, col, parent, field).withColumn("value", F.col(col).cast("string"))
                       .select(F.lit(name).alias("child_table"), F.lit(col).alias("column_name"), "value", "rows"))
     return _stack(frames)
 
