@@ -587,13 +587,7 @@ def fact_schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     old = (land.fact.drop("reviews_ltm").withColumn("retired_flag", F.lit(True))
            .withColumn("min_nights", F.col("min_nights").cast("int")))
     wh.write(loads.FACT_TABLE, old, ("city", "snapshot_date"))
-    stored = wh.read(loads.FACT_TABLE, old.schema)
-    model = land.fact
-    if incremental.schema_changed(stored, model):
-        synced = incremental.sync_columns(stored, model)
-        wh.write(loads.FACT_TABLE + "_synced", synced, ("city", "snapshot_date"))
-        return wh.read(loads.FACT_TABLE + "_synced", model.schema)
-    return stored
+    return loads.sync_fact_columns(wh, old.schema, land.fact)
 
 
 def listing_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
