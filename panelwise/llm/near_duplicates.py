@@ -5,18 +5,17 @@ times how rare it is in the corpus.  Improved consistent weighted sampling
 draws one shingle per hash function so that two documents draw the same one
 with a probability equal to their weighted Jaccard similarity.  Documents that
 agree on all draws of a band are candidates; each is compared with the first
-document of its bucket by the exact weighted similarity, and those that differ
-from it once more among themselves.  Classes are the connected components of
-the links found.
+document of its bucket by the exact weighted similarity.  Where a bucket still
+holds several classes after that, as with pages made from one template, an
+exact join on the rarest shingles finds every similar pair between the classes.
+Classes are the connected components of the links found.
 
 Equal texts count as one until the end, so large groups of copies cost one
-signature comparison, and no step lists the pairs within a group.
+signature comparison, and no step lists the pairs within a class.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -34,8 +33,10 @@ RARITY = 0.25
 RARE_SHARE = 0.01
 #: A block of documents reports shingles in at least this share of them, so counts miss at most this share of the corpus.
 REPORTED_SHARE = 0.005
-#: Times that documents which differ from the first of their bucket are compared with the first among the rest.
-ROUNDS = 2
+#: Counters that tell rare shingles from frequent ones; more make the join on rare shingles faster, not more exact.
+COUNTERS = 1 << 20
+#: Weights are sums of rounded numbers, so bounds on them are loosened by this share.
+SLACK = 1e-5
 
 
 def _gamma_table(seed: int) -> np.ndarray:
@@ -167,6 +168,71 @@ def _links(pairs: DataFrame, texts: DataFrame, rarity: Rarity) -> DataFrame:
                    .select("first", "other", (similarity("first_text", "other_text") >= SIMILARITY).alias("similar")), "links")
 
 
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of the texts fall on each counter."""
+
+    def count(batches):
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, data, at in text_slices(batch.column(0)):
+                counts += np.bincount(_counter(weighted_sets(data, at)[1]), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["counter", "shingles"])
+
+    rows = texts.select("text").mapInArrow(count, "counter long, shingles long").groupBy("counter").agg(F.sum("shingles").alias("shingles")).toArrow()
+    out = np.zeros(COUNTERS, np.int64)
+    out[rows.column("counter").to_numpy()] = rows.column("shingles").to_numpy()
+    return out
+
+
+def rare_parts(data: np.ndarray, offsets: np.ndarray, rarity: Rarity, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(text, shingle, weight of the text, weight from this shingle on) for the rarest shingles of each text.
+
+    With shingles in one order for all texts, rare ones first, two similar texts
+    share one before either has less than SIMILARITY of its weight left.
+    """
+    text, hashes, often = weighted_sets(data, offsets)
+    weights = (often * rarity(hashes)).astype(float)
+    order = np.lexsort((hashes, counts[_counter(hashes)], text))
+    text, hashes, weights = text[order], hashes[order], weights[order]
+    whole = np.bincount(text, weights, len(offsets) - 1)
+    left = np.cumsum(whole)[text] - np.cumsum(weights) + weights
+    keep = left >= SIMILARITY * (1 - SLACK) * whole[text]
+    return text[keep], hashes[keep], whole[text[keep]], left[keep]
+
+
+def pairs_between_classes(texts: DataFrame, rarity: Rarity) -> DataFrame:
+    """Distinct (first, other) of (text_id, label, text) with different labels: all similar pairs and few others.
+
+    Similar texts share at least ``shared`` of the sum of their weights.  For the
+    lighter text this is more than SIMILARITY of its own weight, so fewer of its
+    shingles have to be looked up, and none that a template brings along.
+    """
+    counts, shared = shingle_counts(texts), SIMILARITY / (1 + SIMILARITY) * (1 - SLACK)
+
+    def parts(batches):
+        for batch in batches:
+            for row, data, at in text_slices(batch.column(2)):
+                text, hashes, whole, left = rare_parts(data, at, rarity, counts)
+                owner = pa.array(text + row)
+                yield pa.record_batch([batch.column(0).take(owner), batch.column(1).take(owner), pa.array(hashes.view(np.int64)), pa.array(whole), pa.array(left)],
+                                      ["text_id", "label", "shingle", "whole", "left"])
+
+    kind = texts.schema["text_id"].dataType.simpleString()
+    rows = written(texts.select("text_id", "label", "text").mapInArrow(parts, f"text_id {kind}, label {kind}, shingle long, whole double, left double"), "rare-shingles")
+    mixed = rows.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most").select("shingle")
+    rows = written(rows.join(mixed, "shingle", "left_semi"), "shared-rare-shingles")
+    a, b = rows.filter(F.col("left") >= 2 * shared * F.col("whole")).alias("a"), rows.alias("b")
+    close = F.expr("a.label <> b.label and (a.whole < b.whole or a.whole = b.whole and a.text_id < b.text_id)") & (
+        F.least("a.left", "b.left") >= shared * (F.col("a.whole") + F.col("b.whole")))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & close)
+            .select(F.least("a.text_id", "b.text_id").alias("first"), F.greatest("a.text_id", "b.text_id").alias("other")).distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, label) for links (first, other): the smallest node of each connected component.
 
@@ -199,19 +265,19 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     copies = texts.groupBy("hash").agg(F.min("doc_id").alias("text_id"), F.min_by("bands", "doc_id").alias("bands")).filter("text_id is not null")
     copies = written(copies, "distinct-texts")
     members = written(copies.select("text_id", F.posexplode("bands").alias("band", "key")), "bands")
-    links = []
-    for _ in range(ROUNDS):
-        firsts = members.groupBy("band", "key").agg(F.min("text_id").alias("first"), F.count(F.lit(1)).alias("size")).filter("size > 1")
-        members = members.join(firsts.select("band", "key", "first"), ["band", "key"]).filter("text_id > first")
-        pairs = written(members.select("first", F.col("text_id").alias("other")).distinct(), "pairs")
-        wanted = pairs.select(F.col("first").alias("doc_id")).union(pairs.select("other")).distinct()
-        # The list of candidates grows with the corpus, so it is never broadcast.
-        needed = written(documents.join(wanted.hint("merge"), "doc_id", "left_semi").withColumnRenamed("doc_id", "text_id"), "candidate-texts")
-        found = _links(pairs, needed.dropDuplicates(["text_id"]), rarity)
-        links.append(found.filter("similar").select("first", "other"))
-        members = written(members.join(found.filter("not similar"), (members["first"] == found["first"]) & (members["text_id"] == found["other"]), "left_semi")
-                          .select("text_id", "band", "key"), "rest")
-    labels = components(reduce(DataFrame.union, links))
+    firsts = members.groupBy("band", "key").agg(F.min("text_id").alias("first"), F.count(F.lit(1)).alias("size")).filter("size > 1")
+    members = written(members.join(firsts.drop("size"), ["band", "key"]), "shared-bands")
+    pairs = written(members.filter("text_id > first").select("first", F.col("text_id").alias("other")).distinct(), "pairs")
+    # The list of candidates grows with the corpus, so it is never broadcast.
+    needed = written(documents.join(members.select(F.col("text_id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
+                     .withColumnRenamed("doc_id", "text_id"), "candidate-texts").dropDuplicates(["text_id"])
+    links = _links(pairs, needed, rarity).filter("similar").select("first", "other")
+    labels = components(links).withColumnRenamed("node", "text_id")
+    members = members.join(labels, "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
+    mixed = members.groupBy("band", "key").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most")
+    apart = written(members.join(mixed, ["band", "key"], "left_semi").select("text_id", "label").distinct(), "apart")
+    between = written(pairs_between_classes(written(needed.join(apart.hint("merge"), "text_id"), "texts-apart"), rarity), "pairs-between")
+    labels = components(links.union(_links(between, needed, rarity).filter("similar").select("first", "other")))
     classes = copies.select("hash", "text_id").join(labels.withColumnRenamed("node", "text_id"), "text_id", "left")
     return (texts.select("doc_id", "hash").join(classes, "hash", "left")
             .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "text_id")).alias("class_id")))

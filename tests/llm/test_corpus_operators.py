@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelwise.llm import html_text, mixing, near_duplicates, packing, quality, repeats, secrets, tokens, top_k, warc
@@ -77,6 +78,29 @@ def test_near_copies_share_a_class(docs, rows):
     assert sorted(r.doc_id for r in near_duplicates.keep_one(docs).collect()) == [0, 3, *range(5, len(rows) - 1)]
 
 
+def test_near_copies_within_a_template_are_all_found(spark):
+    """Invented texts: many share most of their words, and some of these are near copies of each other."""
+    rng = random.Random(6)
+    template, texts = invented(rng, 260), []
+    for _ in range(60):
+        own = invented(rng, 40).split()
+        texts += [" ".join([template, *own]), " ".join([template, *own[:30], *invented(rng, 10).split()])]
+    # A chain: each is similar to the next, the first and the last are not.
+    chain = invented(rng, 360).split()
+    texts += [" ".join(chain[20 * k:20 * k + 300]) for k in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rarity = near_duplicates.common_shingles(docs)
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a + 1, len(texts))]
+    alike = near_duplicates.weighted_jaccard(pa.array([texts[a] for a, _ in pairs]), pa.array([texts[b] for _, b in pairs]), rarity)
+    want = list(range(len(texts)))
+    for (a, b), similarity in zip(pairs, alike):
+        if similarity >= near_duplicates.SIMILARITY and want[a] != want[b]:
+            low, high = sorted((want[a], want[b]))
+            want = [low if x == high else x for x in want]
+    assert 60 <= len(set(want)) < len(texts) - 50
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()} == dict(enumerate(want))
+
+
 def test_removed_bytes_match_brute_force(docs, rows):
     texts = {k: (t or "").encode() for k, t, *_ in rows if k != 8}
     first: dict[bytes, int] = {}
