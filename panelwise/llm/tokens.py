@@ -30,6 +30,8 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_
                        r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Between these two characters no piece ever continues.
 RESET = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})")
+#: The same place, searched from the end of a text.
+LAST_RESET = regex.compile(r"(?r)(?<=\P{White_Space})(?=\p{White_Space})")
 CHUNK_CHARS = 1 << 16
 #: Words whose counts a worker remembers; frequent words come early.
 REMEMBERED = 400_000
@@ -172,7 +174,7 @@ class TokenCounter(dict):
         first = RESET.search(chunk)
         if first is None:
             return chunk, None, ""
-        *_, last = RESET.finditer(chunk, max(first.start(), len(chunk) - 4096)) or [first]
+        last = LAST_RESET.search(chunk) or first
         if last.start() == first.start():
             return chunk[:first.start()], 0, chunk[first.start():]
         return chunk[:first.start()], self.plain(chunk[first.start():last.start()]), chunk[last.start():]

@@ -149,6 +149,17 @@ def test_counting_transducer_on_awkward_strings(monkeypatch):
         assert own.count(text) == len(library.encode(text, add_special_tokens=False).ids), repr(text)
 
 
+def test_token_counts_of_long_runs_without_white_space():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, own, rng = Tokenizer.from_file(path), tokens.TokenCounter(path), random.Random(8)
+    # Invented data in the manner of base64 and of unspaced Chinese.
+    for letters in ("abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789+/", "漢字文書中国語の"):
+        run = "".join(rng.choice(letters) for _ in range(30_000))
+        for text in (f"a few words {run} and {run} more {run}", f"one {run}{run}{run}", f"{run}{run}{run} end"):
+            assert own.count(text) == len(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_top_k_matches_all_products(spark):
     rng = np.random.default_rng(5)
     vectors = [(k, [float(x) for x in rng.normal(size=6)]) for k in range(300)]
