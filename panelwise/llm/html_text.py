@@ -35,6 +35,11 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is never text of the page.
 SILENT = frozenset("script style head noscript template textarea select option button svg iframe object canvas".split())
+#: Silent elements that reach to the end of the page if they have no end tag.
+ENDLESS = frozenset("script style textarea".split())
+#: What can stand in a head; anything else ends it.
+HEAD_PARTS = frozenset("base basefont bgsound link meta title style script noscript template noframes".split())
+HEAD_TEXTS = frozenset("title style script noscript template noframes".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
                    "time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,6 +61,32 @@ def _path_slots(tag: str, attributes: str) -> tuple[int, ...]:
     return tuple(_slot(n, PATH_SLOTS) for n in names if n)
 
 
+def _after(name: str, page: str, at: int) -> int:
+    """The place after the end tag of an element whose content starts at a place; without one, the rest is its content only if it is endless."""
+    end = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at)
+    return end.end() if end else len(page) if name in ENDLESS else at
+
+
+def _after_head(page: str, at: int) -> int:
+    """The place where a head ends: after its end tag, or before the first text or element that can't stand in it."""
+    while (tag := _TAG.search(page, at)) and not page[at:tag.start()].strip():
+        name = (tag[2] or "").lower()
+        if tag[1] and name == "head":
+            return tag.end()
+        if name and not tag[1] and name not in HEAD_PARTS:
+            return tag.start()
+        at = tag.end()
+        if name in HEAD_TEXTS and not tag[1]:
+            at = _after(name, page, at)
+    return at
+
+
+def _after_option(page: str, at: int, parent: str) -> int:
+    """The place where an option ends: after its end tag, or before the next option or the end tag of what it stands in."""
+    end = re.compile(f"</option\\b[^>]*>|(?=<(?:option|optgroup)\\b|</(?:optgroup|select|datalist|{re.escape(parent)})(?![^\\s/>]))", re.I).search(page, at)
+    return end.end() if end else at
+
+
 def blocks(page: str) -> list[tuple[str, tuple[int, ...], int]]:
     """(text, path slots, characters in links) of every text block of a page, in order."""
     out, stack, text = [], [], []
@@ -88,8 +119,12 @@ def blocks(page: str) -> list[tuple[str, tuple[int, ...], int]]:
             if name not in INLINE:
                 close()
             if not tag[1] and not tag[3].endswith("/"):
-                end = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                if name == "head":
+                    at = _after_head(page, at)
+                elif name == "option":
+                    at = _after_option(page, at, stack[-1][0] if stack else "body")
+                else:
+                    at = _after(name, page, at)
         elif name in INLINE:
             in_link = name == "a" and not tag[1] if name == "a" else in_link
         else:

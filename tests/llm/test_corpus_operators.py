@@ -194,6 +194,14 @@ def test_article_text(spark):
     assert got[1][0] == "A title One & two three. Four." and got[2] == got[3] == ("", 0)
 
 
+def test_text_after_elements_without_end_tags():
+    texts = lambda page: [text for text, *_ in html_text.blocks(page)]
+    assert texts("<html><head><meta charset=utf-8><title>T</title><script>'</head><p>'</script><body><p>One<p>Two") == ["One", "Two"]
+    assert texts("<head><title>T</title><p>One</p>") == texts("<head><title>T</title>One") == ["One"]
+    assert texts("<div><datalist><option value=a>A<option value=b>B</datalist><p>One</div>Two") == ["One", "Two"]
+    assert texts("<p>One</p><button>Go<p>Two</p>")[-1] == "Two" and texts("<p>One</p><script>var a<p>Two</p>") == ["One"]
+
+
 def test_labeller_on_held_out_pages():
     model, rng, right, total = html_text.trained_labeller(), random.Random(77), 0, 0
     for _ in range(200):
