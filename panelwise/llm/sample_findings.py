@@ -18,6 +18,23 @@ _OTHER_KEYS = ("commit", "checksum", "sha1", "md5", "sha256", "digest", "etag",
 _PLAIN = ("value", "example", "changeme", "your_token_here", "placeholder", "undefined", "password", "none", "xxxxxxxxxxxx", "string", "required", "default", "test1234")
 
 
+def sample_address(rng: random.Random) -> tuple[str, int, int, bool]:
+    """A finding inside an address, or a whole address, which is no secret itself."""
+    draw = lambda letters, size: "".join(rng.choice(letters) for _ in range(size))
+    word = lambda: draw(string.ascii_lowercase, rng.choice((4, 6, 8)))
+    secret = rng.random() < 0.5
+    value = rng.choice((draw(_HEX, 40), draw(_ALNUM, rng.choice((12, 24, 32))), "ghp_" + draw(_ALNUM, 36)) if secret else (word() + word(), rng.choice(_PLAIN), draw(_HEX, 32)))
+    if rng.random() < 0.5 and (secret or not set(value) <= set(_HEX)):
+        head, tail = f"{word()}://{word()}:", f"@{word()}.com/{word()}"
+    else:
+        head, tail = f"https://{word()}.com/{word()}?{rng.choice(_KEYS if secret else _OTHER_KEYS)}=", rng.choice(("", "&page=2"))
+    text = f"{word()} {head}{value}{tail} {word()}"
+    start = text.index(head) + len(head)
+    if rng.random() < 0.3:
+        return text, text.index("//"), start + len(value + tail), False
+    return text, start, start + len(value), secret
+
+
 def sample_finding(rng: random.Random) -> tuple[str, int, int, bool]:
     """(text, start, end, is a secret)."""
     draw = lambda letters, *sizes: "".join(rng.choice(letters) for _ in range(rng.choice(sizes)))

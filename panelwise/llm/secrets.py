@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelwise.llm.forest import RandomForest
-from panelwise.llm.sample_findings import sample_finding
+from panelwise.llm.sample_findings import sample_address, sample_finding
 
 #: Labelled findings that the forest is trained on.
 TRAINING_FINDINGS = 6000
@@ -28,6 +28,11 @@ REPLACEMENT = "[secret removed]"
 
 _VALUE = re.compile(r"""(?<=[=:])\s{0,4}["'`]?([^\s"'`<>,;]{8,})""")
 _RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+#: Parts of a candidate: what stands before the host of an address, whole parameters, and what follows a sign between parts.
+_PARTS = (re.compile(r"//(?:[^\s/:@]*:)?([^\s/]{8,})@"), re.compile(r"[?&#][\w.%-]+=([^&#]{8,})"), re.compile(r"(?<=[=:&])([^=:&@#?]{8,}={0,2})"))
+#: The name of a parameter, or the user before a password, at the end of what stands before a part.
+_PARAMETER = re.compile(r"[?&#]([\w.%-]+=)$")
+_USER = re.compile(r"//[^\s/:@]*:$")
 _NEAR = 40
 _SECRET_WORDS = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer", re.I)
 _HARMLESS_WORDS = re.compile(r"commit|checksum|sha\d|md5|digest|etag|uuid|guid|revision|version|build|href|src|url|file|image|integrity|\bid\b|color|title|name", re.I)
@@ -47,6 +52,12 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return out
 
 
+def parts(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Places inside a candidate that may hold a secret of their own, as in addresses; they can overlap."""
+    found = {m.span(1) for pattern in _PARTS for m in pattern.finditer(text, start, end)}
+    return sorted(found - {(start, end)}, key=lambda s: (s[0], -s[1]))
+
+
 def features(text: str, start: int, end: int) -> list[float]:
     value, before = text[start:end], text[max(0, start - _NEAR):start]
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in value]
@@ -56,6 +67,10 @@ def features(text: str, start: int, end: int) -> list[float]:
     known = sum(len(m[0]) for m in _KNOWN_WORDS.finditer(value)) / size
     nearest = before.rsplit(maxsplit=3)[-3:]
     key = " ".join(nearest)
+    if parameter := _PARAMETER.search(before):
+        key = parameter[1]
+    elif text[end:end + 1] == "@" and _USER.search(before):
+        key = "password:"
     return [size, changes, share("d"), share("u"), share("l"), share("s"), len(set(value)) / size, known, value.count("/"), value.count("-"),
             bool(re.search(r"\.\w{2,4}$", value)), set(value.lower()) <= set("0123456789abcdef"), bool(_SECRET_WORDS.search(key)),
             bool(_HARMLESS_WORDS.search(key)), before.rstrip(" \"'`")[-1:] in ("=", ":"), bool(_KNOWN_FORMS.match(value))]
@@ -65,19 +80,31 @@ def features(text: str, start: int, end: int) -> list[float]:
 def trained_filter(findings: int = TRAINING_FINDINGS, seed: int = 11) -> RandomForest:
     """The forest, fitted to made-up labelled findings; the same seed gives the same forest."""
     rng = random.Random(seed)
-    sample = [sample_finding(rng) for _ in range(findings)]
+    sample = [sample_finding(rng) for _ in range(findings)] + [sample_address(rng) for _ in range(findings // 4)]
     return RandomForest().fit(np.array([features(*s[:3]) for s in sample], float), np.array([s[3] for s in sample]))
 
 
 def secret_spans(texts: list[str], forest: RandomForest) -> list[list[tuple[int, int, float]]]:
     """(start, end, score) of the secrets in each text."""
-    places = [(k, *span) for k, text in enumerate(texts) for span in candidates(text)]
     out: list[list] = [[] for _ in texts]
-    if places:
+    places = [(k, *span) for k, text in enumerate(texts) for span in candidates(text)]
+    while places:
         scores = forest.scores(np.array([features(texts[k], start, end) for k, start, end in places], float))
+        inside = []
         for (k, start, end), score in zip(places, scores.tolist()):
             if score >= MIN_SCORE:
                 out[k].append((start, end, score))
+            else:
+                inside += [(k, *span) for span in parts(texts[k], start, end)]
+        places = inside
+    for k, found in enumerate(out):
+        apart: list = []
+        for span in sorted(found, key=lambda s: (s[0], -s[1])):
+            if not apart or span[0] >= apart[-1][1]:
+                apart.append(span)
+            elif span[1] > apart[-1][1]:
+                apart[-1] = (apart[-1][0], span[1], max(apart[-1][2], span[2]))
+        out[k] = apart
     return out
 
 

@@ -225,6 +225,14 @@ def test_secret_filter_on_held_out_findings(spark):
     assert got == {1: f'a token = "{secrets.REPLACEMENT}" b', 2: rows[1][1], 3: None}
 
 
+def test_secrets_inside_addresses():
+    # The tokens and passwords are made up for this test.
+    token, password = "ghp_" + "a8Kd03LmQz7Rt5Vx" * 2 + "9bTe", "q7Zr2Lw9Xk4T"
+    texts = [f"see https://host.com/path?access_token={token}&page=2 now", f"use postgres://admin:{password}@db.host.com/main now", "see https://host.com/path?page=overview&title=introduction now"]
+    found = [[text[a:b] for a, b, _ in spans] for text, spans in zip(texts, secrets.secret_spans(texts, secrets.trained_filter()))]
+    assert found == [[token], [password], []]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
