@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.llm import html_text, mixing, packing, quality, repeats, secrets, tokens, top_k, warc
+from panelwise.llm import html_text, jaccard_join, mixing, packing, quality, repeats, secrets, tokens, top_k, warc
 from panelwise.llm import near_duplicates as near_duplicates_of
 from panelwise.session import read_table
 
@@ -49,6 +49,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates_of.near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest doc_id that it reaches over documents with four fifths of their word runs in common."""
+    return jaccard_join.link_components(read_table(spark, data_dir, "documents"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of every document that repeat 50 bytes or more of an earlier one, and what is left."""
     found = repeats.remove_repeats(read_table(spark, data_dir, "documents"), keep_text=False)
