@@ -10,10 +10,10 @@ the position of the shingle in it.  Two relations between sets save work:
   other, given what is left of both after these positions.
 * Each set is first compared with one guide, the earlier set with which it
   shares most lists.  Mostly they are alike, and the set joins the guide's
-  component.  From then on only lists that connect different components
-  matter, and a set's answer there is derived from its guide's: what the guide
-  shares with the other text, less the shingles that the set lacks, plus those
-  that only the set has.
+  component; this is repeated while components merge.  From then on only lists
+  that connect different components matter, and a set's answer there is derived
+  from its guide's: what the guide shares with the other text, less the shingles
+  that the set lacks, plus those that only the set has.
 
 Equal sets count as one until the end, and no step lists the pairs within a
 component, so large groups of copies or near copies stay cheap.
@@ -22,6 +22,7 @@ component, so large groups of copies or near copies stay cheap.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,11 +37,14 @@ from panelwise.llm.tables import written
 
 #: Counters that tell rare shingles from frequent ones; more make lists shorter, not the result more exact.
 COUNTERS = 1 << 20
+PARTS = 64
 #: Index entries that a task works on at once.
 GROUP_ENTRIES = 400_000
 BLOCK = 64
 #: Answers that are derived from one comparison of whole texts.
 DERIVED = 200
+#: Guides are looked for again while more than this share of them turn out to be alike.
+WORTHWHILE = 0.1
 
 _LONGS = T.ArrayType(T.LongType())
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -71,14 +75,16 @@ def document_counts(documents: DataFrame) -> np.ndarray:
         for batch in batches:
             for *_, hashes in shingle_sets(batch.column(0)):
                 counts += np.bincount(_counter(hashes), minlength=COUNTERS)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["counter", "documents"])
+        ends = pa.array(np.arange(0, COUNTERS + 1, COUNTERS // PARTS, np.int32))
+        yield pa.record_batch([pa.array(range(PARTS)), pa.ListArray.from_arrays(ends, pa.array(counts))], ["part", "documents"])
 
-    rows = (documents.select("text").mapInArrow(count, "counter long, documents long")
-            .groupBy("counter").agg(F.sum("documents").alias("documents")).toArrow())
-    out = np.zeros(COUNTERS, np.int64)
-    out[rows.column("counter").to_numpy()] = rows.column("documents").to_numpy()
-    return out
+    def add(table: pa.Table) -> pa.Table:
+        counts = table.column("documents").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1).sum(0)
+        return pa.table({"part": table.column("part")[:1], "documents": pa.array([counts], pa.list_(pa.int64()))})
+
+    kind = "part long, documents array<long>"
+    parts = documents.select("text").mapInArrow(count, kind).groupBy("part").applyInArrow(add, kind).toArrow().sort_by("part")
+    return np.concatenate([c.values.to_numpy() for c in parts.column("documents")]) if parts.num_rows else np.zeros(COUNTERS, np.int64)
 
 
 def _rare_first(counts: np.ndarray):
@@ -141,17 +147,12 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def _shared_entries(table: pa.Table) -> pa.Table:
-    """Entries of shingles that several sets have, each with the first set of similar size in its list."""
-    shingle, owner, size, place = (table.column(c).combine_chunks().flatten().to_numpy() for c in _ENTRY)
-    order = np.argsort(shingle, kind="stable")
-    sets = np.diff(np.append(_starts(shingle[order]), len(order)))
+    """Entries of shingles that several sets have."""
+    entries = [table.column(c).combine_chunks().flatten().to_numpy() for c in _ENTRY]
+    order = np.argsort(entries[0], kind="stable")
+    sets = np.diff(np.append(_starts(entries[0][order]), len(order)))
     order = order[np.repeat(sets > 1, sets)]
-    shingle, owner, size, place = shingle[order], owner[order], size[order], place[order]
-    band = np.floor(np.log(size) / np.log(1.25)).astype(np.int64)
-    order = np.lexsort((owner, band, shingle))
-    first = _starts(shingle[order], band[order])
-    lead = np.repeat(owner[order][first], np.diff(np.append(first, len(order))))
-    return pa.table({"shingle": shingle[order], "set_key": owner[order], "size": size[order], "place": place[order], "lead": lead})
+    return pa.table({name: c[order] for name, c in zip(_ENTRY, entries)})
 
 
 def block_pairs(owner: np.ndarray, size: np.ndarray, place: np.ndarray, label: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -218,6 +219,55 @@ def _any_linked(guides: pa.Array, others: pa.Array, members: pa.Array) -> pa.Arr
     return pa.array(out, pa.bool_())
 
 
+def _with_labels(index: DataFrame, labels: DataFrame) -> DataFrame:
+    """The entries of lists that hold sets of several components, with their labels."""
+    lists = index.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
+    mixed = lists.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most").select("shingle")
+    return lists.join(mixed, "shingle", "left_semi")
+
+
+#: The most that two sets can share beyond their rare shingles.
+_REST = "(ceil(0.8 * greatest({0}, {1})) - 1)"
+
+
+def _guides(lists: DataFrame, turn: int) -> DataFrame:
+    """(set_key, guide): for each set the one of another component that leads most of its lists, if they may be similar.
+
+    The leader of a list, among sets of about the same size, is one of its largest component, another one in each turn.
+    """
+    lists = lists.withColumn("band", F.floor(F.log("size") / F.log(F.lit(1.25))))
+    ranked = (lists.groupBy("shingle", "band", "label").agg(F.count(F.lit(1)).alias("sets"), F.min(F.struct(F.xxhash64("set_key", F.lit(turn)), "set_key", "size")).alias("lead"))
+              .groupBy("shingle", "band").agg(F.max(F.struct("sets", "label", "lead")).alias("most")))
+    leads = ranked.select("shingle", "band", F.struct("most.label", "most.lead.set_key", "most.lead.size").alias("lead"))
+    return (lists.join(leads, ["shingle", "band"]).filter("label <> lead.label")
+            .groupBy("set_key", "size", F.col("lead.set_key").alias("guide"), F.col("lead.size").alias("other")).agg(F.count(F.lit(1)).alias("lists"))
+            .filter(f"9 * (2 * lists + {_REST.format('size', 'other')}) >= 4 * (size + other)")
+            .groupBy("set_key").agg(F.max_by("guide", F.struct("lists", "guide")).alias("guide")))
+
+
+def _promising(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs that share so many rare shingles that they can be similar."""
+    side = lambda name: sets.select(F.col("set_key").alias(name), F.col("size").alias(f"{name}_size"), F.col("rare").alias(f"{name}_rare"))
+    return (pairs.join(side("one"), "one").join(side("two"), "two")
+            .filter(f"9 * (size(array_intersect(one_rare, two_rare)) + {_REST.format('one_size', 'two_size')}) >= 4 * (one_size + two_size)")
+            .select("one", "two"))
+
+
+def _texts_of(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(set_key, text): one text for each set in the pairs (set_key, guide)."""
+    keys = pairs.select("set_key").union(pairs.select("guide")).distinct()
+    wanted = sets.join(keys, "set_key", "left_semi").select("set_key", F.col("held_by.doc_id").alias("id"), F.col("held_by.version").alias("at_version"))
+    held = documents.withColumn("version", F.xxhash64("text"))
+    return written(held.join(wanted, held["doc_id"].eqNullSafe(wanted["id"]) & (F.col("version") == F.col("at_version")))
+                   .select("set_key", "text").dropDuplicates(["set_key"]), "texts-of-sets")
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    for name in ("set_key", "guide"):
+        pairs = pairs.join(texts.select(F.col("set_key").alias(name), F.col("text").alias(f"{name}_text")), name)
+    return pairs
+
+
 def link_components(documents: DataFrame) -> DataFrame:
     """Per row of (doc_id, text): n_shingles and component_id, the smallest doc_id reachable by links.
 
@@ -238,27 +288,26 @@ def link_components(documents: DataFrame) -> DataFrame:
     groups = max(documents.sparkSession.sparkContext.defaultParallelism, entries // GROUP_ENTRIES)
     packed = "group long, shingle array<long>, set_key array<long>, size array<int>, place array<int>"
     index = written(sets.select("set_key", "size", "rare").mapInArrow(_deal(groups), packed).groupBy("group")
-                    .applyInArrow(_shared_entries, "shingle long, set_key long, size int, place int, lead long"), "shared-shingles")
-    guides = written(index.filter("set_key <> lead").groupBy("set_key", "lead").agg(F.count(F.lit(1)).alias("lists"))
-                     .groupBy("set_key").agg(F.max_by("lead", F.struct("lists", "lead")).alias("guide")), "guides")
-
-    # One text for each set in a shared list; the list of them grows with the corpus, so it is never broadcast by a hint.
-    wanted = sets.select("set_key", F.col("held_by.doc_id").alias("id"), F.col("held_by.version").alias("version")).join(index.select("set_key").distinct(), "set_key", "left_semi")
-    held = documents.withColumn("version", version)
-    texts = written(held.join(wanted, held["doc_id"].eqNullSafe(wanted["id"]) & (held["version"] == wanted["version"]))
-                    .select("set_key", "text").dropDuplicates(["set_key"]), "texts-of-sets")
-    text_of = lambda name: texts.select(F.col("set_key").alias(name), F.col("text").alias(f"{name}_text"))
-    compared = written(guides.join(text_of("set_key"), "set_key").join(text_of("guide"), "guide")
-                       .select("set_key", "guide", _compare("set_key_text", "guide_text").alias("c")).select("set_key", "guide", "c.*").filter("linked"), "compared")
-    near = compared.select(F.col("guide").alias("first"), F.col("set_key").alias("other"))
-    labels = components(near).withColumnRenamed("node", "set_key")
-
-    lists = index.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key")).drop("lead")
-    mixed = lists.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most").select("shingle")
-    apart = written(lists.join(mixed, "shingle", "left_semi"), "mixed-lists")
+                    .applyInArrow(_shared_entries, "shingle long, set_key long, size int, place int"), "shared-shingles")
+    labels = index.select("set_key", F.col("set_key").alias("label")).distinct()
+    texts, compared = _texts_of(documents, sets, _guides(_with_labels(index, labels), 0)), None
+    for turn in itertools.count():
+        guides = _guides(_with_labels(index.join(texts.select("set_key"), "set_key", "left_semi"), labels), turn)
+        tried = written(_with_texts(guides, texts).select("set_key", "guide", _compare("set_key_text", "guide_text").alias("c"))
+                        .select("set_key", "guide", "c.*"), "compared")
+        found = tried.filter("linked")
+        compared = found if compared is None else compared.unionByName(found)
+        near = compared.select(F.col("guide").alias("first"), F.col("set_key").alias("other"))
+        labels = components(near).withColumnRenamed("node", "set_key")
+        if found.count() <= WORTHWHILE * tried.count():
+            break
+
+    apart = written(_with_labels(index, labels), "mixed-lists")
     groups = max(documents.sparkSession.sparkContext.defaultParallelism, apart.count() // GROUP_ENTRIES)
     pairs = (apart.groupBy(F.pmod(F.xxhash64("shingle"), F.lit(groups)).alias("group"))
              .applyInArrow(_candidates, "one long, two long").distinct())
+    pairs = written(_promising(pairs, sets), "candidate-pairs")
+    compared = compared.groupBy("set_key").agg(F.min(F.struct("guide", "lacks", "adds")).alias("c")).select("set_key", "c.*")
     # A set without a guide is its own: it lacks and adds nothing.
     none = F.array().cast("array<bigint>")
     member = F.struct(F.coalesce("lacks", none).alias("lacks"), F.coalesce("adds", none).alias("adds"))
@@ -266,9 +315,9 @@ def link_components(documents: DataFrame) -> DataFrame:
     answers = (pairs.join(compared.select(F.col("set_key").alias("one"), "guide", "lacks", "adds"), "one", "left")
                .select(F.coalesce("guide", "one").alias("guide"), "two", "one", member.alias("member"))
                .withColumn("part", F.floor(F.row_number().over(order) / DERIVED)))
-    answers = written(answers.groupBy("guide", "two", "part").agg(F.collect_list("member").alias("members")), "candidate-pairs")
-    found = (answers.join(text_of("two"), "two").join(text_of("guide"), "guide")
-             .filter(_any_linked("guide_text", "two_text", "members")).select(F.col("guide").alias("first"), F.col("two").alias("other")))
+    answers = written(answers.groupBy("guide", F.col("two").alias("set_key"), "part").agg(F.collect_list("member").alias("members")), "answers")
+    found = (_with_texts(answers, _texts_of(documents, sets, answers)).filter(_any_linked("guide_text", "set_key_text", "members"))
+             .select(F.col("guide").alias("first"), F.col("set_key").alias("other")))
     labels = components(near.union(written(found, "derived-links"))).withColumnRenamed("node", "set_key")
 
     joined = sets.select("set_key", "least_id").join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
