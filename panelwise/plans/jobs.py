@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from panelwise.operators import incremental
 from panelwise.plans import loads, marts, measures, quality
 from panelwise.session import checkpoint_dir, read_table, scratch_dir
+from panelwise.sources.versioned import VersionedTable
 from panelwise.sources.warehouse import Warehouse
 from panelwise.sources import discovery, export, lookups, snapshots
 
@@ -580,14 +581,16 @@ def fact_schema_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stored fact here is the current one minus ``reviews_ltm`` plus a
     retired column, with ``min_nights`` stored as int; syncing adds the
-    column back as NULL, drops the retired one and restores the type.
+    column back as NULL, drops the retired one and restores the type, without
+    writing a row again.
     """
     land = _landing(spark, data_dir)
-    wh = _fresh_warehouse(spark, "schema-sync")
+    table = VersionedTable(spark, scratch_dir(spark, "schema-sync"))
     old = (land.fact.drop("reviews_ltm").withColumn("retired_flag", F.lit(True))
            .withColumn("min_nights", F.col("min_nights").cast("int")))
-    wh.write(loads.FACT_TABLE, old, ("city", "snapshot_date"))
-    return loads.sync_fact_columns(wh, old.schema, land.fact)
+    table.load(old)
+    table.take_columns(loads.fact_schema(land.fact))
+    return table.read()
 
 
 def listing_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
