@@ -196,6 +196,13 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _landing(spark, data_dir).fact
 
 
+def _price_counts(land: Landing) -> DataFrame:
+    """How often each price occurs per district and date, stored by date: the listing rows are read once for all
+    dates and groups that a measure compares, and a measure of some months reads only these."""
+    counts = measures.price_counts(land.fact).repartition("snapshot_date")
+    return Warehouse(land.spark, scratch_dir(land.spark, "price-counts")).write("price_counts", counts, ["snapshot_date"])
+
+
 def median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable median per district and date, all room types and entire homes."""
     return measures.median_price(_fact(spark, data_dir))
@@ -223,54 +230,54 @@ def change_vs_previous_snapshot(spark: SparkSession, data_dir: str) -> DataFrame
 
 def first_to_last_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entire-home median at each district's first and last snapshot."""
-    return measures.first_to_last(_fact(spark, data_dir))
+    return measures.first_to_last(_price_counts(_landing(spark, data_dir)))
 
 
 def price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """First priced snapshot per city, and the median at the pinned start date."""
     land = _landing(spark, data_dir)
-    return measures.baseline(land.fact, land.table("index_endpoints"))
+    return measures.baseline(_price_counts(land), land.table("index_endpoints"))
 
 
 def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entire-home median as an index of the first priced snapshot."""
-    return measures.price_index(_fact(spark, data_dir))
+    return measures.price_index(_price_counts(_landing(spark, data_dir)))
 
 
 def annualized_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly growth since the first priced snapshot as an index."""
-    return measures.annualized_index(_fact(spark, data_dir))
+    return measures.annualized_index(_price_counts(_landing(spark, data_dir)))
 
 
 def price_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound yearly growth from the first to the last priced snapshot."""
-    return measures.cagr(_fact(spark, data_dir))
+    return measures.cagr(_price_counts(_landing(spark, data_dir)))
 
 
 def price_cagr_pinned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compound yearly growth between pinned snapshots."""
     land = _landing(spark, data_dir)
-    return measures.cagr_pinned(land.fact, land.table("index_endpoints"))
+    return measures.cagr_pinned(_price_counts(land), land.table("index_endpoints"))
 
 
 def change_to_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median over June 2026 against each city's first snapshot."""
-    return measures.change_to_range(_fact(spark, data_dir))
+    return measures.change_to_range(_price_counts(_landing(spark, data_dir)))
 
 
 def period_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entire-home medians of March and June 2026 per district."""
-    return measures.period_gap(_fact(spark, data_dir))
+    return measures.period_gap(_price_counts(_landing(spark, data_dir)))
 
 
 def latest_snapshot_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median at each city's newest snapshot minus that at its second newest."""
-    return measures.latest_gap(_fact(spark, data_dir))
+    return measures.latest_gap(_price_counts(_landing(spark, data_dir)))
 
 
 def latest_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entire-home counts and usable share at each city's newest snapshot."""
-    return measures.latest_summary(_fact(spark, data_dir))
+    return measures.latest_summary(_price_counts(_landing(spark, data_dir)))
 
 
 def extreme_districts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +287,7 @@ def extreme_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_ranking_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five dearest and five cheapest districts per city and snapshot, with ties."""
-    return measures.area_ranking(_fact(spark, data_dir))
+    return measures.area_ranking(_price_counts(_landing(spark, data_dir)))
 
 
 def pooled_vs_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +307,7 @@ def city_gap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_gap_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts whose median moved most between March and June 2026."""
-    return measures.top_movers(measures.period_gap(_fact(spark, data_dir)))
+    return measures.top_movers(measures.period_gap(_price_counts(_landing(spark, data_dir))))
 
 
 def weighted_city_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,11 @@ price" of the index measures means the usable median over entire homes.
 Where a measure compares dates ("previous", "first", "baseline"), it first
 aggregates per (group, date) -- a table bounded by groups times snapshot
 dates -- and then uses windows or ``min_by``/``max_by`` over those rows.
+
+Measures that compare prices over dates take either the fact or its price
+counts (:func:`price_counts`): how often each price occurs per district and
+date.  Counts merge to any coarser group and still give exact medians, so one
+stored table of them, much smaller than the fact, serves all these measures.
 """
 
 from __future__ import annotations
@@ -32,10 +37,31 @@ DISTRICT_DATE = ["city", "district", "snapshot_date"]
 CITY_DATE = ["city", "snapshot_date"]
 
 
+PRICE_FIELDS = ["price_eur", "is_entire_home", "has_price", "is_price_outlier"]
+
+
 def usable_entire() -> Column:
     return usable() & F.col("is_entire_home")
 
 
+def price_counts(fact: DataFrame, by: list[str] = DISTRICT_DATE) -> DataFrame:
+    """Rows per group, date, price and price flags, as ``price_rows``; price counts come back as they are."""
+    if "price_rows" in fact.columns:
+        return fact
+    levels = dict.fromkeys([*by, "snapshot_date", *PRICE_FIELDS])
+    return fact.groupBy(*levels).agg(F.count(F.lit(1)).alias("price_rows"))
+
+
+def _median(pred: Column) -> Column:
+    """Exact median price over the counted rows where ``pred`` holds."""
+    return F.percentile(F.when(pred, F.col("price_eur")), F.lit(0.5), F.col("price_rows"))
+
+
+def _rows(pred: Column) -> Column:
+    """Counted rows where ``pred`` holds."""
+    return F.coalesce(F.sum(F.when(pred, F.col("price_rows"))), F.lit(0))
+
+
 def median_price(fact: DataFrame, by: list[str] = DISTRICT_DATE) -> DataFrame:
     """Median of usable prices, all room types and entire homes, with their counts."""
     return fact.groupBy(*by).agg(
@@ -80,7 +106,7 @@ def availability_stats(fact: DataFrame, by: list[str] = DISTRICT_DATE) -> DataFr
 
 def vs_previous_snapshot(fact: DataFrame, by: list[str] = DISTRICT) -> DataFrame:
     """Usable median against the immediately preceding date of the group, priced or not."""
-    per_date = fact.groupBy(*by, "snapshot_date").agg(median_where("price_eur", usable()).alias("median"))
+    per_date = price_counts(fact, by).groupBy(*by, "snapshot_date").agg(_median(usable()).alias("median"))
     w = Window.partitionBy(*by).orderBy("snapshot_date")
     return (per_date
             .withColumn("previous_date", F.lag("snapshot_date").over(w))
@@ -91,7 +117,7 @@ def vs_previous_snapshot(fact: DataFrame, by: list[str] = DISTRICT) -> DataFrame
 
 def entire_medians(fact: DataFrame, by: list[str]) -> DataFrame:
     """Per group and date: the usable entire-home median (NULL when none)."""
-    return fact.groupBy(*by, "snapshot_date").agg(median_where("price_eur", usable_entire()).alias("median"))
+    return price_counts(fact, by).groupBy(*by, "snapshot_date").agg(_median(usable_entire()).alias("median"))
 
 
 def first_to_last(fact: DataFrame, by: list[str] = DISTRICT) -> DataFrame:
@@ -194,7 +220,7 @@ def change_to_range(fact: DataFrame, lo: dt.date = dt.date(2026, 6, 1), hi: dt.d
                     by: list[str] = ["city"]) -> DataFrame:
     """Median pooled over the dates in ``[lo, hi]`` and its change from the group's first date."""
     in_range = F.col("snapshot_date").between(F.lit(lo), F.lit(hi))
-    pooled = fact.groupBy(*by).agg(median_where("price_eur", usable_entire() & in_range).alias("range_median"))
+    pooled = price_counts(fact, by).groupBy(*by).agg(_median(usable_entire() & in_range).alias("range_median"))
     first = first_to_last(fact, by).select(*by, "first_date", "first_median")
     return (pooled.join(first, by, "left")
             .withColumn("change_share", ratio_minus_one("range_median", "first_median"))
@@ -202,16 +228,18 @@ def change_to_range(fact: DataFrame, lo: dt.date = dt.date(2026, 6, 1), hi: dt.d
 
 
 def _in_month(year: int, month: int) -> Column:
-    return (F.year("snapshot_date") == year) & (F.month("snapshot_date") == month)
+    """A range of dates, so that files and partitions of other months are skipped."""
+    after = dt.date(year + month // 12, month % 12 + 1, 1)
+    return (F.col("snapshot_date") >= F.lit(dt.date(year, month, 1))) & (F.col("snapshot_date") < F.lit(after))
 
 
 def period_gap(fact: DataFrame, a: tuple[int, int] = (2026, 3), b: tuple[int, int] = (2026, 6),
                by: list[str] = DISTRICT) -> DataFrame:
     """Medians of two calendar months side by side, with absolute and relative gap."""
     in_a, in_b = _in_month(*a), _in_month(*b)
-    return (fact.filter(in_a | in_b).groupBy(*by).agg(
-        median_where("price_eur", usable_entire() & in_a).alias("median_a"),
-        median_where("price_eur", usable_entire() & in_b).alias("median_b"),
+    return (price_counts(fact.filter(in_a | in_b), by).groupBy(*by).agg(
+        _median(usable_entire() & in_a).alias("median_a"),
+        _median(usable_entire() & in_b).alias("median_b"),
     ).withColumns({
         "gap_abs": F.col("median_b") - F.col("median_a"),
         "gap_rel": ratio_minus_one("median_b", "median_a"),
@@ -224,6 +252,7 @@ def latest_gap(fact: DataFrame, by: list[str] = DISTRICT, scope: list[str] = ["c
     Dates are ranked within each scope (city); ranking across scopes would
     leave the scopes with older data empty.
     """
+    fact = price_counts(fact, [*scope, *by])
     dates = fact.select(*scope, "snapshot_date").distinct()
     ranked = dates.withColumn("__r", F.dense_rank().over(Window.partitionBy(*scope).orderBy(F.desc("snapshot_date"))))
     marks = ranked.filter(F.col("__r") <= 2).groupBy(*scope).agg(
@@ -231,8 +260,8 @@ def latest_gap(fact: DataFrame, by: list[str] = DISTRICT, scope: list[str] = ["c
         F.max(F.when(F.col("__r") == 2, F.col("snapshot_date"))).alias("prev_date"))
     marked = fact.join(marks, scope, "inner")
     out = marked.groupBy(*by, "last_date", "prev_date").agg(
-        median_where("price_eur", usable_entire() & (F.col("snapshot_date") == F.col("last_date"))).alias("last_median"),
-        median_where("price_eur", usable_entire() & (F.col("snapshot_date") == F.col("prev_date"))).alias("prev_median"),
+        _median(usable_entire() & (F.col("snapshot_date") == F.col("last_date"))).alias("last_median"),
+        _median(usable_entire() & (F.col("snapshot_date") == F.col("prev_date"))).alias("prev_median"),
     )
     return out.select(*by, "last_date", "prev_date", "last_median", "prev_median",
                       (F.col("last_median") - F.col("prev_median")).alias("gap"))
@@ -240,10 +269,10 @@ def latest_gap(fact: DataFrame, by: list[str] = DISTRICT, scope: list[str] = ["c
 
 def latest_summary(fact: DataFrame, by: list[str] = ["city"]) -> DataFrame:
     """At each group's newest date: entire count, usable entire count, share and caption."""
+    fact = price_counts(fact, by)
     newest = fact.groupBy(*by).agg(F.max("snapshot_date").alias("snapshot_date"))
     latest = fact.join(newest, [*by, "snapshot_date"], "left_semi")
-    entire = count_where(F.col("is_entire_home"))
-    good = count_where(usable_entire())
+    entire, good = _rows(F.col("is_entire_home")), _rows(usable_entire())
     return latest.groupBy(*by).agg(
         F.max("snapshot_date").alias("latest_date"),
         entire.alias("entire_count"), good.alias("usable_entire_count"),
@@ -253,9 +282,9 @@ def latest_summary(fact: DataFrame, by: list[str] = ["city"]) -> DataFrame:
 
 def eligible_districts(fact: DataFrame, min_n: int = 30) -> DataFrame:
     """Districts per city and date with a usable median and at least ``min_n`` priced rows."""
-    return (fact.filter(F.col("district").isNotNull()).groupBy(*DISTRICT_DATE).agg(
-        median_where("price_eur", usable()).alias("median"),
-        count_where(F.col("has_price")).alias("priced_count"),
+    return (price_counts(fact.filter(F.col("district").isNotNull())).groupBy(*DISTRICT_DATE).agg(
+        _median(usable()).alias("median"),
+        _rows(F.col("has_price")).alias("priced_count"),
     ).filter(F.col("median").isNotNull() & (F.col("priced_count") >= min_n)))
 
 
@@ -326,9 +355,9 @@ def group_gap(fact: DataFrame, city_a: str = "Altstein", city_b: str = "Brelau")
     """Entire-home medians of two cities per calendar month, side by side."""
     a, b = F.col("city") == city_a, F.col("city") == city_b
     month = [F.year("snapshot_date").cast("bigint").alias("year"), F.month("snapshot_date").cast("bigint").alias("month")]
-    return (fact.filter(a | b).groupBy(*month).agg(
-        median_where("price_eur", usable_entire() & a).alias("median_a"),
-        median_where("price_eur", usable_entire() & b).alias("median_b"),
+    return (price_counts(fact.filter(a | b)).groupBy(*month).agg(
+        _median(usable_entire() & a).alias("median_a"),
+        _median(usable_entire() & b).alias("median_b"),
     ).withColumns({"gap_abs": F.col("median_b") - F.col("median_a"),
                    "gap_rel": ratio_minus_one("median_b", "median_a")}))
 
