@@ -30,7 +30,7 @@ __all__ = [
     "years_between",
     "annualize",
     "format_amount",
-    "plain_number_text",
+    "number_parts", "comma_text",
     "decimal_comma",
 ]
 
@@ -178,29 +178,26 @@ def format_amount(c: Column | str, suffix: str = " €") -> Column:
     return F.concat(F.translate(F.format_number(whole, 0), ",", "."), F.lit(suffix))
 
 
-def plain_number_text(c: Column | str) -> Column:
-    """Shortest text of a double in plain (non-scientific) notation.
+def number_parts(c: Column | str) -> Column:
+    """The shortest text of a double, or its sign, digits and exponent where Spark prints an exponent."""
+    return F.split(F.regexp_replace(_col(c).cast("string"), r"^(-?)(\d)\.(\d+)E(-?\d+)$", "$1 $2$3 $4"), " ")
 
-    Spark prints 1e-4 as ``1.0E-4`` and 1.23456789e7 as ``1.23456789E7``;
-    this moves the decimal point of that text instead, so any exponent is
-    exact: ``0.0001`` and ``12345678.9``.  NaN and infinities keep Spark's
-    text.
-    """
-    text = _col(c).cast("string")
-    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
-    sign = F.regexp_extract(text, pattern, 1)
-    digits = F.concat(F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 3))
-    exp = F.regexp_extract(text, pattern, 4).try_cast("int")
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    padded = F.rpad(digits, F.greatest(F.length(digits), exp + 1), F.lit("0"))
-    large = F.concat(sign, F.substring(padded, F.lit(1), exp + 1), F.lit("."),
-                     F.coalesce(F.nullif(F.substring(padded, exp + 2, F.lit(1 << 20)), F.lit("")), F.lit("0")))
-    shifted = F.when(exp < 0, small).otherwise(large)
-    trimmed = F.regexp_replace(shifted, r"(\.\d*?)0+$", "$1")
-    trimmed = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.when(text.rlike(pattern), trimmed).otherwise(text)
+
+def comma_text(parts: Column | str) -> Column:
+    """Text with a decimal comma from :func:`number_parts`."""
+    sign, digits, exp = (F.get(_col(parts), F.lit(k)) for k in range(3))
+    exp = exp.try_cast("int")
+    padded = F.rpad(digits, F.greatest(F.length(digits), exp + 2), F.lit("0"))
+    shifted = F.when(exp < 0, F.concat(F.lit("0,"), F.repeat(F.lit("0"), -exp - 1), digits)).otherwise(
+        F.concat(F.substring(padded, F.lit(1), exp + 1), F.lit(","), F.substring(padded, exp + 2, F.length(padded))))
+    # Zeros at the end go, but for one after the comma.
+    long = F.concat(sign, F.regexp_replace(shifted, r"(?<=,\d{1,400})0+$", ""))
+    return F.when(F.size(_col(parts)) == 1, F.regexp_replace(sign, r"(?<=\d)\.", ",")).otherwise(long)
 
 
 def decimal_comma(c: Column | str) -> Column:
-    """Plain-notation text of a double with a decimal comma: 26.0 gives ``'26,0'``."""
-    return F.regexp_replace(plain_number_text(c), r"^(-?\d+)\.(\d+)$", "$1,$2")
+    """Plain-notation text of a double with a decimal comma: 26.0 gives ``'26,0'`` and 1e-4 ``'0,0001'``.
+
+    Any exponent is exact.  NaN and infinities keep Spark's text.
+    """
+    return comma_text(number_parts(c))

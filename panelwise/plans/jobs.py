@@ -711,7 +711,6 @@ ALL_TABLE_KEYS = {
     "flat_listings_mart": ["city", "snapshot_date", "listing_id"],
     "district_price_trend": ["city", "district", "snapshot_date"],
 }
-LISTING_GRAIN = ("report_fact", "flat_listings_mart")
 
 
 def _export_sources(land: Landing) -> dict[str, DataFrame]:
@@ -731,7 +730,7 @@ def export_report_csv(spark: SparkSession, data_dir: str, dest: str | None = Non
     """Export the four report tables as German-locale CSV."""
     sources = _export_sources(_materialized(spark, data_dir, "export-tables"))
     tables = {name: (sources[name], key) for name, key in REPORT_TABLE_KEYS.items()}
-    return export.export_tables(spark, tables, dest or scratch_dir(spark, "export"), large=LISTING_GRAIN)
+    return export.export_tables(spark, tables, dest or scratch_dir(spark, "export"))
 
 
 EXPORT_CUTOFF = dt.date(2026, 9, 1)
@@ -742,7 +741,7 @@ def export_before_cutoff(spark: SparkSession, data_dir: str, dest: str | None =
     """Export all eight tables, leaving out snapshots on or after ``cutoff``; ids are kept."""
     sources = _export_sources(_materialized(spark, data_dir, "export-tables"))
     tables = {name: (sources[name], key) for name, key in ALL_TABLE_KEYS.items()}
-    return export.export_tables(spark, tables, dest or scratch_dir(spark, "export"), cutoff, large=LISTING_GRAIN)
+    return export.export_tables(spark, tables, dest or scratch_dir(spark, "export"), cutoff)
 
 
 def read_back_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -750,7 +749,7 @@ def read_back_export(spark: SparkSession, data_dir: str) -> DataFrame:
     land = _landing(spark, data_dir)
     report = marts.report_fact(land.fact, land.district_snapshot_dimension, land.area_dimension)
     dest = scratch_dir(spark, "export")
-    export.export_tables(spark, {"report_fact": (report, ["listing_snapshot_id"])}, dest, large=LISTING_GRAIN)
+    export.export_tables(spark, {"report_fact": (report, ["listing_snapshot_id"])}, dest)
     return export.read_locale_csv(spark, f"{dest}/report_fact.csv", report.schema)
 
 

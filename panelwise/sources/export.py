@@ -4,22 +4,25 @@ The export writes, per table, a header line, ``;`` as separator, UTF-8 with a
 byte order mark, LF line ends, rows sorted by the table's key, NULL as an
 empty field, ISO dates, ``true``/``false`` booleans (NULL written as false)
 and doubles in plain notation with a decimal comma.  Integers and text are
-written unchanged.  Formatting runs as column expressions on the executors;
-the sort is a range-partitioned distributed sort whose part files, read in
-order, form the sorted table.
+written unchanged.  Formatting and the range-partitioned sort run on the
+executors, which write the sorted lines as part files without headers.  The
+file system then joins these to the table's one file, buffer by buffer, behind
+a single header.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwise.functions.scalar import decimal_comma
+from panelwise.functions.scalar import comma_text, number_parts
+from panelwise.session import scratch_dir
 
 BOM = "\ufeff"
 
@@ -40,10 +43,13 @@ def fill_boolean_nulls(df: DataFrame) -> DataFrame:
 def locale_text(df: DataFrame) -> DataFrame:
     """Every column as its export text: decimal comma for doubles, ISO dates, booleans."""
     out = []
+    # Doubles are split into their parts first, so that this is done once for each value.
+    is_double = {f.name: isinstance(f.dataType, (T.DoubleType, T.FloatType)) for f in df.schema.fields}
+    parts = df.select(*[number_parts(c).alias(c) if double else F.col(c) for c, double in is_double.items()])
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            text = decimal_comma(c)
+            text = comma_text(c)
         elif isinstance(f.dataType, T.BooleanType):
             text = F.when(c, "true").otherwise("false")
         elif isinstance(f.dataType, T.DateType):
@@ -51,16 +57,54 @@ def locale_text(df: DataFrame) -> DataFrame:
         else:
             text = c.cast("string")
         out.append(text.alias(f.name))
-    return df.select(*out)
+    return parts.select(*out)
 
 
-def write_locale_csv(df: DataFrame, path: str, order_by: Sequence[str], single_file: bool = False) -> dict:
-    """Write ``df`` as German-locale CSV to the folder ``path`` and report counts.
+def _header(names: Sequence[str]) -> bytes:
+    quoted = [f'"{n.replace(chr(34), 2 * chr(34))}"' if any(c in n for c in ';"\n\r') else n for n in names]
+    return f"{BOM}{';'.join(quoted)}\n".encode()
+
+
+def join_parts(spark: SparkSession, folder: str, path: str, header: bytes) -> None:
+    """Write ``header`` and the part files of ``folder``, in order, to the single file ``path``.
+
+    Bytes are copied in buffers of one megabyte; the file only gets its name when it is complete.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop
+    target, draft = hadoop.fs.Path(path), hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.incomplete")
+    source_fs, fs = hadoop.fs.Path(folder).getFileSystem(conf), target.getFileSystem(conf)
+    parts = sorted((s.getPath() for s in source_fs.globStatus(hadoop.fs.Path(f"{folder}/part-*")) or ()), key=lambda p: p.getName())
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(header))
+        for part in parts:
+            data = source_fs.open(part)
+            try:
+                hadoop.io.IOUtils.copyBytes(data, out, 1 << 20, False)
+            finally:
+                data.close()
+    finally:
+        out.close()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(
+        fs.makeQualified(draft), fs.makeQualified(target), _overwrite(spark))
+
+
+def _overwrite(spark: SparkSession):
+    """The rename option to replace an existing file, as the Java method takes it."""
+    gateway = spark.sparkContext._gateway
+    kind = gateway.jvm.org.apache.hadoop.fs.Options.Rename
+    options = gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    return options
+
+
+def write_locale_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> dict:
+    """Write ``df`` as German-locale CSV to the file ``path``, replacing it, and report counts.
 
     Returns ``row_count`` and ``rewritten_fields`` (non-NULL double fields,
     which get a decimal comma), gathered with ``observe`` during the write
-    rather than by a second pass.  ``single_file`` collapses the output to
-    one part file, meant for small tables only.
+    rather than by a second pass.
     """
     filled = fill_boolean_nulls(df)
     doubles = [f.name for f in filled.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
@@ -71,26 +115,21 @@ def write_locale_csv(df: DataFrame, path: str, order_by: Sequence[str], single_f
                .orderBy(*[F.col(c).asc_nulls_last() for c in order_by], "__tie").drop("__tie"))
     observed = ordered.observe(obs, F.count(F.lit(1)).alias("row_count"),
                                rewritten.cast("bigint").alias("rewritten_fields"))
-    text = locale_text(observed)
-    names = text.columns
-    text = text.toDF(BOM + names[0], *names[1:])
-    if single_file:
-        text = text.coalesce(1)
-    (text.write.mode("overwrite").option("header", "true").option("sep", ";").option("quote", '"')
+    parts = scratch_dir(df.sparkSession, "export-parts")
+    (locale_text(observed).write.option("header", "false").option("sep", ";").option("quote", '"')
      .option("escape", '"').option("lineSep", "\n").option("emptyValue", "").option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("encoding", "UTF-8").csv(path))
+     .option("encoding", "UTF-8").csv(parts))
+    join_parts(df.sparkSession, parts, path, _header(df.columns))
     result = obs.get
     return {"row_count": int(result.get("row_count", 0)), "rewritten_fields": int(result.get("rewritten_fields", 0))}
 
 
 def export_tables(spark: SparkSession, tables: Mapping[str, tuple[DataFrame | None, Sequence[str]]], dest: str,
-                  cutoff: dt.date | None = None, large: Sequence[str] = ()) -> DataFrame:
-    """Export each table to ``<dest>/<table>.csv``; missing (None) tables are skipped.
+                  cutoff: dt.date | None = None) -> DataFrame:
+    """Export each table to the file ``<dest>/<table>.csv``; missing (None) tables are skipped.
 
-    Small tables become one file; tables named in ``large`` (listing grain)
-    are written as ordered part files.  Returns one row per written table
-    with its row count and rewritten fields.
+    Returns one row per written table with its row count and rewritten fields.
     """
     rows = []
     for name, (df, key) in tables.items():
@@ -98,7 +137,7 @@ def export_tables(spark: SparkSession, tables: Mapping[str, tuple[DataFrame | No
             continue
         if cutoff is not None:
             df = before_date(df, cutoff)
-        counts = write_locale_csv(df, os.path.join(dest, f"{name}.csv"), key, single_file=name not in large)
+        counts = write_locale_csv(df, os.path.join(dest, f"{name}.csv"), key)
         rows.append((name, counts["row_count"], counts["rewritten_fields"]))
     schema = "table_name string, row_count bigint, rewritten_fields bigint"
     return spark.createDataFrame(rows, schema)
@@ -110,9 +149,9 @@ def read_locale_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     Columns named in ``schema`` are converted (decimal comma to double, ISO
     dates, ``true``/``false``, integers); columns the file has beyond the
     schema are kept as text, so added columns are not cut off.  Empty fields
-    become NULL.
+    become NULL.  Line breaks inside quoted text are kept.
     """
-    raw = (spark.read.option("header", "true").option("sep", ";").option("quote", '"').option("escape", '"')
+    raw = (spark.read.option("header", "true").option("multiLine", "true").option("lineSep", "\n").option("sep", ";").option("quote", '"').option("escape", '"')
            .option("encoding", "UTF-8").csv(path))
     raw = raw.toDF(*[c.lstrip(BOM) for c in raw.columns])
     wanted = {f.name: f.dataType for f in schema.fields}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import glob
 
 from panelwise.sources import export
 
@@ -17,10 +16,9 @@ def _table(spark):
 
 
 def test_export_format(spark, tmp_path):
-    counts = export.write_locale_csv(_table(spark), str(tmp_path / "t.csv"), ["id"], single_file=True)
+    counts = export.write_locale_csv(_table(spark), str(tmp_path / "t.csv"), ["id"])
     assert counts == {"row_count": 3, "rewritten_fields": 2}
-    [part] = glob.glob(str(tmp_path / "t.csv" / "part-*.csv"))
-    data = open(part, "rb").read()
+    data = (tmp_path / "t.csv").read_bytes()
     assert data.startswith("﻿".encode("utf-8") + b"id;name;price;nights;flag;day\n")
     assert b"\r" not in data
     lines = data.decode("utf-8").lstrip("﻿").split("\n")
@@ -31,7 +29,7 @@ def test_export_format(spark, tmp_path):
 
 def test_read_back_round_trip(spark, tmp_path):
     df = _table(spark)
-    export.write_locale_csv(df, str(tmp_path / "t.csv"), ["id"], single_file=True)
+    export.write_locale_csv(df, str(tmp_path / "t.csv"), ["id"])
     back = export.read_locale_csv(spark, str(tmp_path / "t.csv"), df.schema)
     assert back.schema == df.schema
     want = export.fill_boolean_nulls(df)
@@ -46,7 +44,23 @@ def test_before_date_leaves_undated_tables(spark):
 
 def test_export_keeps_spaces_around_text(spark, tmp_path):
     df = spark.createDataFrame([(1, "  Nord "), (2, "Bachgarten ")], "id bigint, name string")
-    export.write_locale_csv(df, str(tmp_path / "t.csv"), ["id"], single_file=True)
-    [part] = glob.glob(str(tmp_path / "t.csv" / "part-*.csv"))
-    assert open(part, encoding="utf-8-sig").read() == "id;name\n1;  Nord \n2;Bachgarten \n"
+    export.write_locale_csv(df, str(tmp_path / "t.csv"), ["id"])
+    assert (tmp_path / "t.csv").read_text(encoding="utf-8-sig") == "id;name\n1;  Nord \n2;Bachgarten \n"
     assert [r.name for r in export.read_locale_csv(spark, str(tmp_path / "t.csv"), df.schema).orderBy("id").collect()] == ["  Nord ", "Bachgarten "]
+
+
+def test_a_large_table_is_one_sorted_file(spark, tmp_path):
+    df = spark.range(5000).repartition(7).selectExpr("5000 - id as id", "concat('a\nb;\"', id, '\"') as `na;me`", "id / 4 as price")
+    for _ in range(2):  # the second export replaces the first
+        assert export.write_locale_csv(df, str(tmp_path / "out" / "t.csv"), ["id"]) == {"row_count": 5000, "rewritten_fields": 5000}
+    number = lambda v: str(v).replace(".", ",")
+    lines = [f'{5000 - k};"a\nb;""{k}""";{number(k / 4)}\n' for k in range(4999, -1, -1)]
+    assert (tmp_path / "out" / "t.csv").read_bytes() == ("\ufeffid;\"na;me\";price\n" + "".join(lines)).encode()
+    assert [p.name for p in (tmp_path / "out").iterdir() if not p.name.startswith(".")] == ["t.csv"]
+    back = export.read_locale_csv(spark, str(tmp_path / "out" / "t.csv"), df.schema)
+    assert back.exceptAll(df).isEmpty() and back.count() == 5000
+
+
+def test_an_empty_table_has_a_header_only(spark, tmp_path):
+    assert export.write_locale_csv(_table(spark).limit(0), str(tmp_path / "t.csv"), ["id"])["row_count"] == 0
+    assert (tmp_path / "t.csv").read_text(encoding="utf-8-sig") == "id;name;price;nights;flag;day\n"
