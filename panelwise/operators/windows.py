@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwise.session import checkpoint_dir
+from panelwise.session import scratch_dir
 
 
 def dense_id(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -26,18 +26,22 @@ def dense_row_id(df: DataFrame, order: Sequence[str], name: str, partitions: int
     Rows are range-partitioned on ``order`` plus a per-row tiebreak, so even
     a group of identical copies holding a large share of the table is split
     over several tasks, and sorted within each partition.  The sorted rows
-    are checkpointed to the shared folder so a lost task recomputes the same
-    ids; each partition's row count, a table of one row per partition, gives
-    its offset.  Rows equal on all of ``order`` get ids in any order.
+    are written as Parquet to the shared folder, so ids stay the same when a
+    task is lost and later steps read only the columns they need; each
+    partition's row count, a table of one row per partition, gives its offset.
+    Rows equal on all of ``order`` get ids in any order.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c).asc_nulls_last() for c in order] + [F.col("__tie")]
     ranged = (df.withColumn("__tie", F.monotonically_increasing_id())
               .repartitionByRange(n, *cols).sortWithinPartitions(*cols).drop("__tie"))
-    checkpoint_dir(spark)
-    stable = ranged.withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
-    stable = stable.withColumn("__idx", F.monotonically_increasing_id() - (F.col("__pid").cast("bigint") * (1 << 33)))
+    # The lower 33 bits of the running id count the rows of a partition, the upper ones are its number.
+    placed = ranged.withColumn("__at", F.monotonically_increasing_id())
+    placed = placed.withColumns({"__pid": F.shiftright("__at", 33), "__idx": F.col("__at").bitwiseAND((1 << 33) - 1)}).drop("__at")
+    path = scratch_dir(spark, "numbered-rows")
+    placed.write.parquet(path)
+    stable = spark.read.schema(placed.schema).parquet(path)
     counts = stable.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(
         "__offset",

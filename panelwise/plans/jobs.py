@@ -11,6 +11,7 @@ its result from these tables with Spark, so its work grows with them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -713,23 +714,31 @@ ALL_TABLE_KEYS = {
 }
 
 
-def _export_sources(land: Landing) -> dict[str, DataFrame]:
+def _with_stored_fact(spark: SparkSession, data_dir: str) -> Landing:
+    """A landing whose fact is written once; the exported tables are built from it."""
+    land = _landing(spark, data_dir)
+    land.__dict__["fact"] = loads.build_fact(_fresh_warehouse(spark, "export-tables"), land.fact)
+    return land
+
+
+def _export_sources(land: Landing) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each table, so that only those that are exported are built."""
     return {
-        "snapshot_dimension": marts.snapshot_dimension(land.fact),
-        "district_snapshot_dimension": land.district_snapshot_dimension,
-        "availability_profile": land.availability_profile,
-        "report_fact": land.report,
-        "area_dimension": land.area_dimension,
-        "district_kpis": land.district_kpis,
-        "flat_listings_mart": land.flat,
-        "district_price_trend": marts.price_trend(land.district_kpis),
+        "snapshot_dimension": lambda: marts.snapshot_dimension(land.fact),
+        "district_snapshot_dimension": lambda: land.district_snapshot_dimension,
+        "availability_profile": lambda: land.availability_profile,
+        "report_fact": lambda: land.report,
+        "area_dimension": lambda: land.area_dimension,
+        "district_kpis": lambda: land.district_kpis,
+        "flat_listings_mart": lambda: land.flat,
+        "district_price_trend": lambda: marts.price_trend(land.district_kpis),
     }
 
 
 def export_report_csv(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
-    """Export the four report tables as German-locale CSV."""
-    sources = _export_sources(_materialized(spark, data_dir, "export-tables"))
-    tables = {name: (sources[name], key) for name, key in REPORT_TABLE_KEYS.items()}
+    """Export the four report tables as German-locale CSV, one file each."""
+    sources = _export_sources(_with_stored_fact(spark, data_dir))
+    tables = {name: (sources[name](), key) for name, key in REPORT_TABLE_KEYS.items()}
     return export.export_tables(spark, tables, dest or scratch_dir(spark, "export"))
 
 
@@ -739,8 +748,8 @@ EXPORT_CUTOFF = dt.date(2026, 9, 1)
 def export_before_cutoff(spark: SparkSession, data_dir: str, dest: str | None = None,
                          cutoff: dt.date = EXPORT_CUTOFF) -> DataFrame:
     """Export all eight tables, leaving out snapshots on or after ``cutoff``; ids are kept."""
-    sources = _export_sources(_materialized(spark, data_dir, "export-tables"))
-    tables = {name: (sources[name], key) for name, key in ALL_TABLE_KEYS.items()}
+    sources = _export_sources(_with_stored_fact(spark, data_dir))
+    tables = {name: (sources[name](), key) for name, key in ALL_TABLE_KEYS.items()}
     return export.export_tables(spark, tables, dest or scratch_dir(spark, "export"), cutoff)
 
 

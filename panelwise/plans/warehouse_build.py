@@ -80,7 +80,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
     dest = export_dir or scratch_dir(spark, "export")
     sources = jobs._export_sources(land)
-    tables = {name: (sources[name], key) for name, key in jobs.REPORT_TABLE_KEYS.items()}
+    tables = {name: (sources[name](), key) for name, key in jobs.REPORT_TABLE_KEYS.items()}
     keep("export", dest, export.export_tables(spark, tables, dest))
 
     rows = [(i + 1, step, name, df.count()) for i, (step, name, df) in enumerate(steps)]

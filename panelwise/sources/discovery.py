@@ -84,7 +84,7 @@ def discover_snapshots(files: DataFrame, slugs: DataFrame, require: bool = True)
         if name not in files.columns:
             files = files.withColumn(name, F.lit(None).cast(typ))
     lookup = slugs.select(F.col("slug").alias("__slug"), F.col("city").alias("__slug_city"))
-    folders = slugs.select(F.lower(F.col("city")).alias("__folder"), F.col("city").alias("__folder_city"))
+    folders = slugs.select(F.lower(F.col("city")).alias("__folder"), F.col("city").alias("__folder_city")).distinct()
 
     path = F.col("source_file")
     s_slug = F.regexp_extract(path, SUMMARY_PATTERN, 1)

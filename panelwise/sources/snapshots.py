@@ -88,10 +88,6 @@ DETAIL_SPEC: tuple[Field, ...] = tuple(
 # Where a row table names a source column differently from the file header.
 ROW_TABLE_NAMES = {"id": "listing_id"}
 
-# Source columns a file may name as the override of an overridable field.
-OVERRIDE_SOURCES = ("neighbourhood", "neighbourhood_cleansed", "neighbourhood_group",
-                    "neighbourhood_group_cleansed")
-
 
 def safe_cast(c: Column, dtype: str) -> Column:
     """Cast text leniently: bad input gives NULL instead of an error.
@@ -141,13 +137,18 @@ def conform_rows(rows: DataFrame, files: DataFrame, spec: Sequence[Field] = SUMM
     ``rows`` has one column per source field (named as in the file header, or
     as in :data:`ROW_TABLE_NAMES`) and ``source_file``; ``files`` has one row
     per loadable file with its ``header`` and optional ``subdistrict_from``
-    (the source column that feeds ``subdistrict`` for that file).  Rows of
+    (the source column, in any case, that feeds ``subdistrict`` for that file;
+    NULL where the file lacks it).  Only columns that a file names are read for
+    this; their names are fetched from the short file list.  Rows of
     files not in ``files`` are dropped.  ``file_key`` maps a row to its
     file's ``source_file`` when they differ (detail rows name their folder).
     """
     row_types = dict(rows.dtypes)
-    text_sources = [c for c in OVERRIDE_SOURCES if c in row_types]
-    flags = header_flags(files, spec, text_sources).withColumnRenamed("source_file", "__file")
+    columns = {ROW_TABLE_NAMES.get(c.lower(), c.lower()): c for c in row_types}
+    named = []
+    if "subdistrict_from" in files.columns and any(f.overridable for f in spec):
+        named = [r[0] for r in files.select(F.lower(F.trim("subdistrict_from"))).distinct().collect() if r[0]]
+    flags = header_flags(files, spec, named).withColumnRenamed("source_file", "__file")
     key = file_key if file_key is not None else F.col("source_file")
     joined = rows.withColumn("__file", key).join(flags, "__file", "inner")
 
@@ -161,9 +162,10 @@ def conform_rows(rows: DataFrame, files: DataFrame, spec: Sequence[Field] = SUMM
         value = F.when(F.col(f"__has_{f.source}"), raw)
         if f.overridable:
             override = F.lit(None).cast("string")
-            for src in text_sources:
-                override = F.when(F.col("subdistrict_from") == src,
-                                  F.when(F.col(f"__has_{src}"), F.col(src))).otherwise(override)
+            for src in named:
+                if column := columns.get(ROW_TABLE_NAMES.get(src, src)):
+                    override = F.when(F.lower(F.trim("subdistrict_from")) == src,
+                                      F.when(F.col(f"`__has_{src}`"), F.col(f"`{column}`").cast("string"))).otherwise(override)
             value = F.when(F.col("subdistrict_from").isNotNull(), override).otherwise(value)
         is_text = row_types.get(name, f.dtype) == "string"
         out.append(_cleaned(value, f, is_text).cast(f.dtype).alias(f.target))
