@@ -31,7 +31,8 @@ TRAINING_PAGES, ROUNDS = 1500, 10
 #: Blocks labelled at once: pages are grouped by their number of blocks.
 BATCH_BLOCKS = 1 << 14
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
+#: Quotes hide a > only as an attribute's value; a tag that never ends reaches to the end of the page.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is never text of the page.
 SILENT = frozenset("script style head noscript template textarea select option button svg iframe object canvas".split())
@@ -61,13 +62,22 @@ def _path_slots(tag: str, attributes: str) -> tuple[int, ...]:
     return tuple(_slot(n, PATH_SLOTS) for n in names if n)
 
 
-def _after(name: str, page: str, at: int) -> int:
-    """The place after the end tag of an element whose content starts at a place; without one, the rest is its content only if it is endless."""
-    end = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at)
-    return end.end() if end else len(page) if name in ENDLESS else at
+class EndTags:
+    """The next end tag of each kind from a place on; places only move forward, so a page is searched once per kind."""
 
+    def __init__(self, page: str):
+        self.page, self.found = page, {}
 
-def _after_head(page: str, at: int) -> int:
+    def after(self, name: str, at: int) -> int:
+        """The place after the end tag of an element whose content starts at ``at``; without one, the rest is its content only if it is endless."""
+        if name not in self.found or self.found[name][0] < at:
+            end = re.compile(f"</{name}\\b[^>]*>", re.I).search(self.page, at)
+            self.found[name] = end.span() if end else (len(self.page) + 1, None)
+        end = self.found[name][1]
+        return end if end is not None else len(self.page) if name in ENDLESS else at
+
+
+def _after_head(page: str, at: int, ends: EndTags) -> int:
     """The place where a head ends: after its end tag, or before the first text or element that can't stand in it."""
     while (tag := _TAG.search(page, at)) and not page[at:tag.start()].strip():
         name = (tag[2] or "").lower()
@@ -77,7 +87,7 @@ def _after_head(page: str, at: int) -> int:
             return tag.start()
         at = tag.end()
         if name in HEAD_TEXTS and not tag[1]:
-            at = _after(name, page, at)
+            at = ends.after(name, at)
     return at
 
 
@@ -90,7 +100,7 @@ def _after_option(page: str, at: int, parent: str) -> int:
 def blocks(page: str) -> list[tuple[str, tuple[int, ...], int]]:
     """(text, path slots, characters in links) of every text block of a page, in order."""
     out, stack, text = [], [], []
-    at, linked, in_link = 0, 0, False
+    at, linked, in_link, ends = 0, 0, False, EndTags(page)
 
     def close() -> None:
         nonlocal linked
@@ -120,11 +130,11 @@ def blocks(page: str) -> list[tuple[str, tuple[int, ...], int]]:
                 close()
             if not tag[1] and not tag[3].endswith("/"):
                 if name == "head":
-                    at = _after_head(page, at)
+                    at = _after_head(page, at, ends)
                 elif name == "option":
                     at = _after_option(page, at, stack[-1][0] if stack else "body")
                 else:
-                    at = _after(name, page, at)
+                    at = ends.after(name, at)
         elif name in INLINE:
             in_link = name == "a" and not tag[1] if name == "a" else in_link
         else:
@@ -153,9 +163,8 @@ def _vectors(pages: list[list]) -> np.ndarray:
             for slot in path:
                 row[slot] = 1
             words = text.lower().split()
-            if len(words) < 12:  # longer texts are told by their measures; a few words may be a known phrase
-                for w in words:
-                    row[PATH_SLOTS + _slot(w, WORD_SLOTS)] += 1 / len(words)
+            for w in words:
+                row[PATH_SLOTS + _slot(w, WORD_SLOTS)] += 1 / len(words)
             row[-4:] = np.log1p(len(words)) / 4, min(1.0, linked / len(text)), text[-1] in ".!?…", "©" in text
     return x
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -54,7 +54,7 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         """Ids of new words.  Most are known but for a capital or a sign at the end."""
-        roots = {w: _root(w) for w in words}
+        roots = {w: _root(w, self.tokenizer.normalizer.normalize_str) for w in words}
         unknown = list({r for root in roots.values() for r in root if r not in self.known})
         new: dict[str, bytes] = {}
         for k in range(0, len(unknown), ENCODED_AT_ONCE):
@@ -76,12 +76,17 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _root(word: str) -> tuple[str, ...]:
-    """Parts that the splitter encodes one by one: a word in lower case and the sign after it."""
-    if word[-1:] in (".", ",") and word[:-1].isalpha():
-        return *_root(word[:-1]), word[-1]
+def _root(word: str, normalise: Callable[[str], str]) -> tuple[str, ...]:
+    """Parts that the splitter encodes one by one: a word in lower case and the sign after it.
+
+    Only for words that are still all letters in the vocabulary's own writing,
+    which may take some letters apart; others are one part, as they are.
+    """
+    body = word[:-1] if word[-1:] in (".", ",") else word
+    if not body.isalpha() or not body.isascii() and not normalise(body).isalpha():
+        return (word,)
     # A capital sigma has two small forms, and the vocabulary's choice isn't Python's.
-    return (word.lower() if word.isalpha() and "\u03a3" not in word else word,)
+    return (body.lower() if "\u03a3" not in body else body, *word[len(body):])
 
 
 @lru_cache(maxsize=2)
@@ -155,10 +160,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     ``pieces`` needs ``length``, from 1 to ``capacity``.  Equal input rows are
     packed one by one.  The result is written once, so sequence ids are stable.
     """
-    spark = pieces.sparkSession
     rows = written(pieces.withColumn("item", F.monotonically_increasing_id()), "pieces")
     count = rows.count()
-    groups = max(1, min(count, max(int(spark.conf.get("spark.sql.shuffle.partitions")), count // GROUP_PIECES)))
+    groups = max(1, count // GROUP_PIECES)
     spread = lambda n: F.pmod(F.xxhash64("item"), F.lit(n))
     # Full pieces are sequences already.
     items = rows.filter(F.col("length") < capacity).select("item", "length", spread(groups).alias("group"))

@@ -65,7 +65,13 @@ def sample_page(rng: random.Random) -> tuple[str, list[bool]]:
             block("p", sentence(1, rng.choice((1, 6, 50))), True, rng.choice(("{}", "{}", "<b>{}", "<b>{}<br>", "<em>{}</em>")))
         elif kind < 0.85:
             block(rng.choice(("h2", "h3", "blockquote", "li", "pre", "td")), sentence(1, 20), True)
-        elif kind < 0.92:
+        elif kind < 0.89:
+            tag = rng.choice(("ul", "ul", "ol"))
+            parts.append(f"<{tag}>")
+            for _ in range(rng.randint(1, 7)):
+                block("li", sentence(1, rng.choice((3, 20))), True, rng.choice(("{}", "{}", "<b>{}</b>")))
+            parts.append(f"</{tag}>")
+        elif kind < 0.94:
             aside()
         else:
             block("p", sentence(), True, '{} <a href="/y">' + word() + "</a>")

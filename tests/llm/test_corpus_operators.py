@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -138,6 +139,29 @@ def test_token_counts_and_packed_pieces_match_the_library(docs, rows):
     assert packed.groupby("sequence_id").length.sum().max() <= 4096
 
 
+def test_word_ids_match_the_library_for_all_letters():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, own = Tokenizer.from_file(path), packing.WordEncoder(path)
+    letters = [chr(c) for c in range(0x21, 0x20000) if not 0xD800 <= c < 0xE000]
+    texts = [f"{c}, {c}. {c}" for c in letters] + [f"Be{c}a, a{c}{c}." for c in letters] + ["पढ़, İstanbul, ΣΑΣ. ﬁn."]
+    want = [packing.pack_ids(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [t for t, ids, w in zip(texts, own.encode(texts), want) if ids != w] == []
+
+
+def test_packing_does_not_depend_on_the_shuffle_setting(spark):
+    rng = random.Random(12)
+    pieces = spark.createDataFrame([(k, rng.randint(1, 4096) if rng.random() < 0.2 else rng.randint(1, 900)) for k in range(4000)], "piece long, length long")
+    before, used = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for partitions in ("8", "300"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        packed = packing.pack(pieces)
+        used.append(packed.select("sequence_id").distinct().count())
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    total = pieces.groupBy().sum("length").first()[0]
+    assert used[0] == used[1] <= 1.01 * total / 4096 + 1
+
+
 def test_counting_transducer_on_awkward_strings(monkeypatch):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -202,6 +226,26 @@ def test_text_after_elements_without_end_tags():
     assert texts("<p>One</p><button>Go<p>Two</p>")[-1] == "Two" and texts("<p>One</p><script>var a<p>Two</p>") == ["One"]
 
 
+def test_tags_end_where_browsers_end_them():
+    texts = lambda page: [text for text, *_ in html_text.blocks(page)]
+    assert texts("<p class=it's>One's</p><p title = 'a>b' class=\"c>d\">Two</p><p>it's 5\">Three") == ["One's", "Two", "it's 5\">Three"]
+    # A million characters of unclosed tags take no more than a moment.
+    started = time.perf_counter()
+    for part in ("<a ", "<!", "<select>", "<a b='", '<p x="', "<option>", "<"):
+        html_text.blocks(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - started < 60
+
+
+def test_lists_in_articles_stay():
+    items = ["Bring two litres of water and a map of the valley.", "Start before seven in the morning.", "Turn back when the clouds come down."]
+    for tag in ("ul", "ol"):
+        page = (f"<html><head><title>T</title></head><body><nav><ul><li><a href='/'>Home</a></li><li><a href='/b'>Blog</a></li></ul></nav><article><h1>A walk in the hills</h1>"
+                f"<p>The path begins behind the old station and climbs for two hours.</p><{tag}>{''.join(f'<li>{i}</li>' for i in items)}</{tag}>"
+                "<p>At the top there is a hut that serves soup.</p></article><footer>All rights reserved</footer></body></html>")
+        text = html_text.main_texts([page], html_text.trained_labeller())[0]
+        assert text == " ".join(["A walk in the hills", "The path begins behind the old station and climbs for two hours.", *items, "At the top there is a hut that serves soup."])
+
+
 def test_labeller_on_held_out_pages():
     model, rng, right, total = html_text.trained_labeller(), random.Random(77), 0, 0
     for _ in range(200):
