@@ -6,7 +6,8 @@ share templates and authors, so a host whose documents often break the symbol
 and line rules deserves stricter limits.  The share of failing documents of a
 host is shrunk towards the mean of all hosts with a beta prior fitted to the
 hosts themselves, so that a host with three documents isn't judged by three
-documents.  Clean documents of a bad host stay.
+documents.  A host is bad if that share lies far above what the prior expects
+of a host; where hosts hardly differ, none is.  Clean documents of a bad host stay.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ SYMBOL_LIMITS = (10, 5)
 LINE_LIMITS = (50, 30)
 #: Repeated lines below this count never fail a document.
 MIN_REPEATED_LINES = 5
-#: A host is bad if its shrunk share of failing documents is above this.
-BAD_HOST_SHARE = 0.5
+#: A host is bad if its shrunk share of failing documents is this many standard deviations of the prior above its mean.
+BAD_HOST_DEVIATIONS = 2
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _FIELDS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -118,7 +119,7 @@ def host_rates(documents: DataFrame) -> DataFrame:
     true_spread = max((s["spread"] or 0.0) - chance * (s["thinness"] or 0.0), 1e-6)
     weight = min(max(chance / true_spread - 1, 1.0), 1000.0)
     shrunk = (F.col("failed") + mean * weight) / (F.col("documents") + weight)
-    return rates.withColumn("shrunk_share", shrunk).withColumn("bad_host", F.col("shrunk_share") > BAD_HOST_SHARE)
+    return rates.withColumn("shrunk_share", shrunk).withColumn("bad_host", F.col("shrunk_share") > mean + BAD_HOST_DEVIATIONS * (chance / (weight + 1)) ** 0.5)
 
 
 def judge(documents: DataFrame, name: str = "quality") -> DataFrame:

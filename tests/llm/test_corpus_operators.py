@@ -62,6 +62,21 @@ def test_quality_rejects_symbol_junk_and_keeps_columns(spark):
     assert [r.doc_id for r in kept.collect()] == [1]
 
 
+def test_equal_documents_are_judged_by_their_host(spark):
+    """Invented texts: one of twelve hosts mostly has junk; a text with a few symbols passes elsewhere, but not there."""
+    rng = random.Random(15)
+    clean, few = invented(rng, 120), " ".join(w + "#" * (k % 14 == 0) for k, w in enumerate(invented(rng, 120).split()))
+    junk = " ".join(w + "##" for w in clean.split())
+    rows = [(100 * h + k, junk if k < (70 if h == 5 else 4) else invented(rng, 120), f"host{h}", "") for h in range(12) for k in range(80)]
+    rows += [(9000 + h, few, f"host{h}", "") for h in range(12)] + [(9100 + h, clean, f"host{h}", "") for h in range(12)]
+    docs = spark.createDataFrame(rows, DOCS)
+    assert [r.source for r in quality.host_rates(docs).filter("bad_host").collect()] == ["host5"]
+    kept = {r.doc_id for r in quality.keep_good(docs).collect()}
+    assert {k for k in kept if k >= 9000} == {9000 + h for h in range(12) if h != 5} | {9100 + h for h in range(12)}
+    alike = docs.filter("source != 'host5'")
+    assert quality.host_rates(alike).filter("bad_host").isEmpty()
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(2)
     docs = spark.createDataFrame([(k, invented(rng, rng.randint(1, 30)), rng.choice(("a", "a", "b", "c", None)), "") for k in range(900)], DOCS)
