@@ -289,8 +289,8 @@ def link_components(documents: DataFrame) -> DataFrame:
     packed = "group long, shingle array<long>, set_key array<long>, size array<int>, place array<int>"
     index = written(sets.select("set_key", "size", "rare").mapInArrow(_deal(groups), packed).groupBy("group")
                     .applyInArrow(_shared_entries, "shingle long, set_key long, size int, place int"), "shared-shingles")
-    labels = index.select("set_key", F.col("set_key").alias("label")).distinct()
-    texts, compared = _texts_of(documents, sets, _guides(_with_labels(index, labels), 0)), None
+    texts, compared = _texts_of(documents, sets, _guides(index.withColumn("label", F.col("set_key")), 0)), None
+    labels = texts.select("set_key", F.col("set_key").alias("label"))
     for turn in itertools.count():
         guides = _guides(_with_labels(index.join(texts.select("set_key"), "set_key", "left_semi"), labels), turn)
         tried = written(_with_texts(guides, texts).select("set_key", "guide", _compare("set_key_text", "guide_text").alias("c"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -50,11 +50,13 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        normalise = self.tokenizer.normalizer.normalize_str
+        self.apart = frozenset(c for c in map(chr, range(0x80, 0x323B0)) if c.isalpha() and not normalise(c).isalpha())
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
         """Ids of new words.  Most are known but for a capital or a sign at the end."""
-        roots = {w: _root(w, self.tokenizer.normalizer.normalize_str) for w in words}
+        roots = {w: _root(w, self.apart) for w in words}
         unknown = list({r for root in roots.values() for r in root if r not in self.known})
         new: dict[str, bytes] = {}
         for k in range(0, len(unknown), ENCODED_AT_ONCE):
@@ -76,14 +78,14 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _root(word: str, normalise: Callable[[str], str]) -> tuple[str, ...]:
+def _root(word: str, apart: frozenset[str]) -> tuple[str, ...]:
     """Parts that the splitter encodes one by one: a word in lower case and the sign after it.
 
-    Only for words that are still all letters in the vocabulary's own writing,
-    which may take some letters apart; others are one part, as they are.
+    Words with letters that the vocabulary takes ``apart`` into a letter and
+    a mark are one part, as they are.
     """
     body = word[:-1] if word[-1:] in (".", ",") else word
-    if not body.isalpha() or not body.isascii() and not normalise(body).isalpha():
+    if not body.isalpha() or not apart.isdisjoint(body):
         return (word,)
     # A capital sigma has two small forms, and the vocabulary's choice isn't Python's.
     return (body.lower() if "\u03a3" not in body else body, *word[len(body):])
