@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -26,6 +26,10 @@ from pyspark.sql import types as T
 from panelwise.sources.warehouse import MAX_RECORDS_PER_FILE, SNAPSHOT_PARTITIONS
 
 
+#: Names the folders of loads like a partition column, so that one scan reads any number of them.
+FOLDERS = "load_folder"
+
+
 class ConcurrentLoad(RuntimeError):
     """Another load published a version since this one began; run it again."""
 
@@ -99,7 +103,7 @@ class VersionedTable:
 
     def write_part(self, df: DataFrame) -> Part:
         """Write rows to a new folder; they are no part of the table until they are published."""
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = f"data/{FOLDERS}={uuid.uuid4().hex}"
         df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*self.partition_by).parquet(f"{self.path}/{folder}")
         found = self._matching("/".join([folder, *(f"{c}=*" for c in self.partition_by)]))
         return Part(folder, df.schema, tuple(sorted(p.split(f"{folder}/", 1)[1] for p in found)))
@@ -121,14 +125,15 @@ class VersionedTable:
         if before and before.columns != columns:
             self.publish(before, columns, before.parts)
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the newest."""
+    def read(self, version: Version | None = None, snapshots: Callable[[str], bool] = lambda path: True) -> DataFrame:
+        """The rows of a version, by default the newest; only snapshots whose partition path is accepted are looked at."""
         version = version or self.current()
         if version is None:
             raise FileNotFoundError(f"{self.path} has no version yet")
-        frames = []
+        folders: dict[T.StructType, list[str]] = {}
         for part in version.parts:
-            folder = f"{self.path}/{part.folder}"
-            rows = self.spark.read.schema(part.columns).option("basePath", folder).parquet(*(f"{folder}/{s}" for s in part.snapshots))
-            frames.append(with_columns_of(rows, version.columns))
+            if paths := [f"{self.path}/{part.folder}/{s}" for s in part.snapshots if snapshots(s)]:
+                folders.setdefault(part.columns, []).extend(paths)
+        frames = [with_columns_of(self.spark.read.schema(columns).option("basePath", f"{self.path}/data").parquet(*paths), version.columns)
+                  for columns, paths in folders.items()]
         return reduce(DataFrame.unionAll, frames) if frames else self.spark.createDataFrame([], version.columns)
