@@ -21,7 +21,7 @@ from panelwise.operators import incremental
 from panelwise.plans import loads, marts, measures, quality
 from panelwise.session import checkpoint_dir, read_table, scratch_dir
 from panelwise.sources.versioned import VersionedTable
-from panelwise.sources.warehouse import Warehouse
+from panelwise.sources.warehouse import SNAPSHOT_PARTITIONS, Warehouse
 from panelwise.sources import discovery, export, lookups, snapshots
 
 
@@ -32,6 +32,7 @@ class Landing:
         self.spark = spark
         self.data_dir = data_dir
         self.price_cap = price_cap
+        self.watched = quality.WatchedTables()
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -402,22 +403,30 @@ def detail_summary_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 ROOM_TYPES_ALLOWED = ["Entire home/apt", "Private room", "Shared room", "Hotel room"]
 
 
-def _check_tables(land: Landing) -> dict[str, DataFrame]:
-    flat = land.flat
-    return {
-        "load_summary_snapshots": land.raw_listings,
-        "load_area_lists": land.area_lists,
-        "stage_listings": land.staged,
-        "stage_areas": land.staged_areas,
-        "build_listing_fact": land.fact,
-        "area_dimension": land.area_dimension,
-        "district_kpis": land.district_kpis,
-        "district_price_trend": marts.price_trend(land.district_kpis),
-        "flat_listings_mart": flat,
-        "district_snapshot_dimension": land.district_snapshot_dimension,
-        "availability_profile": land.availability_profile,
-        "report_fact": land.report,
-    }
+#: The tables that checks name; each is built only for checks that name it.
+CHECK_TABLES: dict[str, Callable[[Landing], DataFrame]] = {
+    "load_summary_snapshots": lambda land: land.raw_listings,
+    "load_area_lists": lambda land: land.area_lists,
+    "stage_listings": lambda land: land.staged,
+    "stage_areas": lambda land: land.staged_areas,
+    "build_listing_fact": lambda land: land.fact,
+    "area_dimension": lambda land: land.area_dimension,
+    "district_kpis": lambda land: land.district_kpis,
+    "district_price_trend": lambda land: marts.price_trend(land.district_kpis),
+    "flat_listings_mart": lambda land: land.flat,
+    "district_snapshot_dimension": lambda land: land.district_snapshot_dimension,
+    "availability_profile": lambda land: land.availability_profile,
+    "report_fact": lambda land: land.report,
+}
+
+
+def _landing_to_check(spark: SparkSession, data_dir: str) -> Landing:
+    """A landing whose fact and area dimension are written once; the other tables that checks name derive from them."""
+    land, wh = _landing(spark, data_dir), _fresh_warehouse(spark, "checks")
+    land.__dict__["fact"] = wh.write("fact", land.fact, SNAPSHOT_PARTITIONS)
+    land.__dict__["area_dimension"] = wh.write("area_dimension", land.area_dimension)
+    land.__dict__["district_kpis"] = marts.district_kpis(land.fact, land.numbered_districts)
+    return land
 
 
 NOT_NULL_COLUMNS = {
@@ -446,14 +455,15 @@ UNIQUE_COLUMNS = [
 
 def not_null_checks(spark: SparkSession, data_dir: str, land: Landing | None = None) -> DataFrame:
     """Required columns of loaded and built tables hold no NULL."""
-    tables = _check_tables(land or _landing(spark, data_dir))
-    return quality.not_null([(t, tables[t], cols) for t, cols in NOT_NULL_COLUMNS.items()])
+    land = land or _landing_to_check(spark, data_dir)
+    unseen = quality.not_null([(t, CHECK_TABLES[t](land), cols) for t, cols in NOT_NULL_COLUMNS.items() if t not in land.watched.counts])
+    return unseen.unionByName(land.watched.not_null(spark)) if land.watched.counts else unseen
 
 
 def unique_checks(spark: SparkSession, data_dir: str, land: Landing | None = None) -> DataFrame:
     """Key values occurring more than once in tables whose key must be unique."""
-    tables = _check_tables(land or _landing(spark, data_dir))
-    return quality.unique([(t, tables[t], c) for t, c in UNIQUE_COLUMNS])
+    land = land or _landing_to_check(spark, data_dir)
+    return quality.unique([(t, CHECK_TABLES[t](land), c) for t, c in UNIQUE_COLUMNS])
 
 
 def _allowed(spark: SparkSession, values: list[str]) -> DataFrame:
@@ -473,7 +483,7 @@ def accepted_values_checks(spark: SparkSession, data_dir: str, land: Landing | N
 
 def relationship_checks(spark: SparkSession, data_dir: str, land: Landing | None = None) -> DataFrame:
     """Foreign keys without a parent."""
-    land = land or _landing(spark, data_dir)
+    land = land or _landing_to_check(spark, data_dir)
     dsd = land.district_snapshot_dimension
     report = land.report
     return quality.relationships([
@@ -495,7 +505,8 @@ def _materialized(spark: SparkSession, data_dir: str, purpose: str) -> Landing:
 def run_quality_checks(spark: SparkSession, data_dir: str, now: dt.datetime = FRESHNESS_NOW) -> DataFrame:
     """Every check over the built tables: one line per check with failures, severity, status.
 
-    The tables are built and written once, then every check reads them.
+    The tables are built and written once.  Missing values are counted while a
+    table is written; the other checks read the written tables.
     """
     return run_quality_checks_on(spark, _materialized(spark, data_dir, "checks"), now)
 

@@ -9,11 +9,11 @@ status; a warning never fails a build.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.scalar import round_ratio
@@ -28,18 +28,43 @@ def _stack(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def _null_counts(cols: Sequence[str]) -> list[Column]:
+    return [F.count_if(F.col(c).isNull()).alias(c) for c in cols]
+
+
 def not_null(tables: Iterable[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
     """One row per (table, column): NULL rows and ``pass``/``fail``; one pass per table."""
     frames = []
     for name, df, cols in tables:
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        stacked = counts.select(F.explode(F.array(*[
+        stacked = df.agg(*_null_counts(cols)).select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failing_rows")) for c in cols
         ])).alias("r"))
         frames.append(stacked.select(F.lit(name).alias("table_name"), "r.column_name",
                                      F.col("r.failing_rows").cast("bigint").alias("failing_rows")))
-    out = _stack(frames)
-    return out.withColumn("status", F.when(F.col("failing_rows") == 0, "pass").otherwise("fail"))
+    return _with_status(_stack(frames))
+
+
+def _with_status(counted: DataFrame) -> DataFrame:
+    return counted.withColumn("status", F.when(F.col("failing_rows") == 0, "pass").otherwise("fail"))
+
+
+class WatchedTables:
+    """Counts NULLs while tables are written, so that :func:`not_null` need not read them again."""
+
+    def __init__(self) -> None:
+        self.counts: dict[str, dict[str, int]] = {}
+
+    def write(self, name: str, df: DataFrame, cols: Sequence[str], write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Call ``write`` with the table and keep how many of the rows written lack each of ``cols``."""
+        seen = Observation()
+        written = write(df.observe(seen, *_null_counts(cols)))
+        self.counts[name] = {c: seen.get[c] for c in cols}
+        return written
+
+    def not_null(self, spark: SparkSession) -> DataFrame:
+        """The lines of :func:`not_null` for the tables written so far."""
+        rows = [(name, c, n) for name, counts in self.counts.items() for c, n in counts.items()]
+        return _with_status(spark.createDataFrame(rows, "table_name string, column_name string, failing_rows bigint"))
 
 
 def unique(checks: Iterable[tuple[str, DataFrame, str]]) -> DataFrame:

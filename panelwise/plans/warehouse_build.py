@@ -21,6 +21,18 @@ from panelwise.sources.warehouse import SNAPSHOT_PARTITIONS, Warehouse
 
 SNAP = SNAPSHOT_PARTITIONS
 
+#: Written tables whose required columns are checked, by the names that checks use.
+CHECKED_AS = {
+    "raw_listings_all": "load_summary_snapshots",
+    "neighbourhoods": "load_area_lists",
+    "fct_listing_snapshot": "build_listing_fact",
+    "dim_neighbourhood": "area_dimension",
+    "mart_district_kpis": "district_kpis",
+    "dim_district_snapshot": "district_snapshot_dimension",
+    "mart_flat_listings": "flat_listings_mart",
+    "mart_report_fact": "report_fact",
+}
+
 
 def materialize_core(land: jobs.Landing, wh: Warehouse, keep=None, loaded_at: dt.datetime | None = None) -> None:
     """Write the loaded and built tables once and make ``land`` read them back.
@@ -30,7 +42,10 @@ def materialize_core(land: jobs.Landing, wh: Warehouse, keep=None, loaded_at: dt
     called as ``keep(step, name, df)`` for each written table.
     """
     def write(step: str, name: str, df: DataFrame, partition_by=()) -> DataFrame:
-        written = wh.write(name, df, partition_by)
+        if checked := CHECKED_AS.get(name):
+            written = land.watched.write(checked, df, jobs.NOT_NULL_COLUMNS[checked], lambda rows: wh.write(name, rows, partition_by))
+        else:
+            written = wh.write(name, df, partition_by)
         if keep is not None:
             keep(step, name, written)
         return written

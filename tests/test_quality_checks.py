@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from panelwise.plans import jobs, quality
+from panelwise.plans.warehouse_build import materialize_core
+from panelwise.sources.warehouse import Warehouse
 
 
 def test_column_checks_count_planted_rows(spark):
@@ -43,3 +45,27 @@ def test_all_checks_over_damaged_tables(spark, sf0001):
                  "relationships:build_listing_fact.district_key", "accepted_values:stage_listings.room_type"):
         assert name in more and after[name].status == "fail", name
     assert "not_null:load_area_lists.city" not in more and all(r.status != "fail" for r in after.values() if r.severity == "warn")
+
+
+def test_missing_values_are_counted_while_tables_are_written(spark, tmp_path):
+    """The same lines as from reading the tables, also for an empty one and one that a filter empties."""
+    df = spark.createDataFrame([(1, "a", "x"), (None, "b", "x"), (2, None, "y"), (None, None, "y")], "id int, kind string, part string")
+    tables = {"full": df, "empty": spark.createDataFrame([], df.schema), "emptied": df.join(df.filter("id > 9").select("part"), "part", "left_semi"),
+              "grouped": df.groupBy("part").agg(F.max("id").alias("id"), F.max("kind").alias("kind"))}
+    watched, warehouse = quality.WatchedTables(), Warehouse(spark, str(tmp_path))
+    for name, rows in tables.items():
+        written = watched.write(name, rows, ["id", "kind"], lambda seen: warehouse.write(name, seen, ["part"]))
+        assert written.count() == rows.count()
+    lines = lambda found: sorted(tuple(r) for r in found.collect())
+    assert lines(watched.not_null(spark)) == lines(quality.not_null([(n, t, ["id", "kind"]) for n, t in tables.items()]))
+    assert watched.counts["full"] == {"id": 2, "kind": 2}
+
+
+def test_written_tables_are_not_read_again_for_missing_values(spark, sf0001, tmp_path):
+    land = jobs.Landing(spark, sf0001)
+    materialize_core(land, Warehouse(spark, str(tmp_path)))
+    checks = jobs.not_null_checks(spark, sf0001, land)
+    plan = checks._jdf.queryExecution().executedPlan().toString()
+    assert "mart_report_fact" not in plan and "mart_flat_listings" not in plan and "dim_neighbourhood" not in plan
+    expected = jobs.not_null_checks(spark, sf0001)
+    assert sorted(map(tuple, checks.collect())) == sorted(map(tuple, expected.collect()))
