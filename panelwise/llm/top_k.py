@@ -7,7 +7,9 @@ its score from below and above.  Reading stops once few vectors can still reach
 the k-th best lower bound; only their scores are then resolved exactly.
 
 Queries come in blocks too and every pair of blocks is one unit of work, so
-neither queries nor vectors are ever sent whole to a task.
+neither queries nor vectors are ever sent whole to a task.  Both sides are
+shuffled: the copies of the query blocks grow with the number of vectors, too
+much for a broadcast.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from panelwise.llm.tables import written
 
 SCALE = 1024
 BLOCK_VECTORS = 4096
-BLOCK_QUERIES = 512
+#: Every vector is shuffled once for each block of queries, so these blocks are large; a search takes a part of one at a time.
+BLOCK_QUERIES = 8192
+SEARCHED_TOGETHER = 512
 #: Shares of a block's components after which the bounds are looked at.
 READS = (0.5, 0.75, 0.875, 0.95)
 
@@ -107,12 +111,15 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
                 place = order[np.minimum(np.searchsorted(vector_rows, query_rows, sorter=order), len(order) - 1)]
                 own = np.where(vector_rows[place] == query_rows, place, -1)
                 vector_ids = ids["vector"].to_numpy()
-                query, vector, score = search_block(_matrix(values["query"], width), _matrix(values["vector"], width), own, vector_ids, k)
-                yield pa.record_batch([pa.array(query_rows[query]), pa.array(ids["query"].to_numpy()[query]), pa.array(vector_ids[vector]),
-                                       pa.array(score)], ["query_row", "query_id", "vec_id", "score"])
+                sought, matrix = _matrix(values["query"], width), _matrix(values["vector"], width)
+                for first in range(0, len(query_rows), SEARCHED_TOGETHER):
+                    some = slice(first, first + SEARCHED_TOGETHER)
+                    query, vector, score = search_block(sought[some], matrix, own[some], vector_ids, k)
+                    yield pa.record_batch([pa.array(query_rows[some][query]), pa.array(ids["query"].to_numpy()[some][query]), pa.array(vector_ids[vector]),
+                                           pa.array(score)], ["query_row", "query_id", "vec_id", "score"])
 
     pairs = (stored.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-             .join(queries.withColumn("vector_block", F.explode(F.sequence(F.lit(0), F.lit(vector_blocks - 1)))), ["query_block", "vector_block"]))
+             .join(queries.withColumn("vector_block", F.explode(F.sequence(F.lit(0), F.lit(vector_blocks - 1)))).hint("merge"), ["query_block", "vector_block"]))
     best = pairs.mapInArrow(search, "query_row long, query_id long, vec_id long, score long")
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

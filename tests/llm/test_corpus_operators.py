@@ -210,6 +210,20 @@ def test_top_k_matches_all_products(spark):
     assert sorted((r.query_id, r.rank, r.vec_id, -r.score) for r in got) == sorted(want)
 
 
+def test_top_k_shuffles_its_blocks_and_searches_parts_of_them(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "BLOCK_VECTORS", 64)
+    monkeypatch.setattr(top_k, "SEARCHED_TOGETHER", 7)
+    numbers = np.random.default_rng(4).integers(-2000, 2000, (300, 5))
+    vectors = [(i, [float(x) / 1024 for x in row]) for i, row in enumerate(numbers)]
+    found = top_k.top_k(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), top_k.F.col("vec_id") % 3 == 0, 4)
+    got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found.collect()}
+    products = numbers @ numbers.T
+    want = {(q, rank + 1): (v, products[q, v]) for q in range(0, 300, 3)
+            for rank, v in enumerate(sorted((v for v in range(300) if v != q), key=lambda v: (-products[q, v], v))[:4])}
+    assert got == want
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_archives_come_back_whole(spark, scratch):
     big = "<p>a\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n</p>" + "é" * 200
     pages = [(5, "http://a/ b", big), (3, None, big), (9, "u", big), (1, "u", "short"), (2, "u", "short"), (4, "u", None), (None, "u", big)]
