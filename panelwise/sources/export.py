@@ -5,7 +5,7 @@ byte order mark, LF line ends, rows sorted by the table's key, NULL as an
 empty field, ISO dates, ``true``/``false`` booleans (NULL written as false)
 and doubles in plain notation with a decimal comma.  Integers and text are
 written unchanged.  Formatting and the range-partitioned sort run on the
-executors, which write the sorted lines as part files without headers.  The
+executors, which write the sorted lines as compressed part files without headers.  The
 file system then joins these to the table's one file, buffer by buffer, behind
 a single header.
 """
@@ -17,6 +17,9 @@ import os
 import uuid
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,7 +69,7 @@ def _header(names: Sequence[str]) -> bytes:
 
 
 def join_parts(spark: SparkSession, folder: str, path: str, header: bytes) -> None:
-    """Write ``header`` and the part files of ``folder``, in order, to the single file ``path``.
+    """Write ``header`` and the compressed part files of ``folder``, in order, to the single file ``path``.
 
     Bytes are copied in buffers of one megabyte; the file only gets its name when it is complete.
     """
@@ -75,11 +78,12 @@ def join_parts(spark: SparkSession, folder: str, path: str, header: bytes) -> No
     target, draft = hadoop.fs.Path(path), hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.incomplete")
     source_fs, fs = hadoop.fs.Path(folder).getFileSystem(conf), target.getFileSystem(conf)
     parts = sorted((s.getPath() for s in source_fs.globStatus(hadoop.fs.Path(f"{folder}/part-*")) or ()), key=lambda p: p.getName())
+    codecs = hadoop.io.compress.CompressionCodecFactory(conf)
     out = fs.create(draft, False)
     try:
         out.write(bytearray(header))
         for part in parts:
-            data = source_fs.open(part)
+            data = codecs.getCodec(part).createInputStream(source_fs.open(part))
             try:
                 hadoop.io.IOUtils.copyBytes(data, out, 1 << 20, False)
             finally:
@@ -119,7 +123,7 @@ def write_locale_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> dict:
     (locale_text(observed).write.option("header", "false").option("sep", ";").option("quote", '"')
      .option("escape", '"').option("lineSep", "\n").option("emptyValue", "").option("nullValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("encoding", "UTF-8").csv(parts))
+     .option("encoding", "UTF-8").option("compression", "lz4").csv(parts))
     join_parts(df.sparkSession, parts, path, _header(df.columns))
     result = obs.get
     return {"row_count": int(result.get("row_count", 0)), "rewritten_fields": int(result.get("rewritten_fields", 0))}
@@ -143,6 +147,56 @@ def export_tables(spark: SparkSession, tables: Mapping[str, tuple[DataFrame | No
     return spark.createDataFrame(rows, schema)
 
 
+def _csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a CSV file as text columns, read by as many tasks as the file has blocks.
+
+    Where quoted text holds line breaks, a block alone does not tell whether it
+    begins inside quotes.  Lines with an odd number of quotes open and close such
+    text in turn, so their number in the blocks before it, one figure for each
+    block, does.
+    """
+    options = {"sep": ";", "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.concat("_metadata.file_path", F.lit("|"), F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")).alias("block"))
+    odd = F.regexp_count("value", F.lit('"')) % 2
+    blocks = lines.groupBy("block").agg(F.sum(odd).alias("odd"), F.count_if((F.trim("value") == "") & (F.col("value") != "")).alias("blank")).orderBy("block").collect()
+    if not any(b["odd"] or b["blank"] for b in blocks):
+        return spark.read.options(header=True, **options).csv(path)
+    before, seen = {}, 0
+    for b in blocks:
+        before[b["block"]] = seen
+        seen += b["odd"]
+
+    def place(batches):
+        """Number the lines of each block and the records that take several lines."""
+        block, number, toggles = None, 0, 0
+        for batch in batches:
+            names, odds = batch.column(1), batch.column(2).to_numpy()
+            starts = [0, *(np.flatnonzero(pc.not_equal(names[1:], names[:-1]).to_numpy(zero_copy_only=False)) + 1), batch.num_rows]
+            for first, end in zip(starts, starts[1:]):
+                if first == end:
+                    continue
+                if names[first].as_py() != block:
+                    block, number, toggles = names[first].as_py(), 0, before[names[first].as_py()]
+                part = odds[first:end]
+                opened = toggles + np.cumsum(part) - part
+                inside = (opened % 2 == 1) | (part == 1)
+                yield pa.record_batch([batch.column(0)[first:end], names[first:end], pa.array(number + np.arange(end - first)), pa.array(opened // 2, mask=~inside)],
+                                      ["value", "block", "line", "record"])
+                number, toggles = number + end - first, toggles + int(part.sum())
+
+    placed = lines.select("value", "block", odd.cast("long").alias("odd")).mapInArrow(place, "value string, block string, line long, record long")
+    is_header = F.col("block").endswith("|" + "0" * 20) & (F.col("line") == 0)
+    whole = placed.filter(F.col("record").isNull() & ~is_header & (F.col("value") != "")).select("value")
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    broken = (placed.filter("record is not null").groupBy("record").agg(pieces.alias("pieces"), F.bool_or(is_header).alias("header")).filter("not header")
+              .select(F.array_join(F.transform("pieces", lambda p: p["value"]), "\n").alias("value")))
+    names = spark.read.options(header=True, multiLine=True, **options).csv(path).columns
+    fields = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
+    parsed = whole.union(broken).select(F.from_csv("value", fields.simpleString()[7:-1].replace(":", " "), {**options, "multiLine": "true"}).alias("r"))
+    return parsed.select("r.*").toDF(*names)
+
+
 def read_locale_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back into typed columns by header name.
 
@@ -151,8 +205,7 @@ def read_locale_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     schema are kept as text, so added columns are not cut off.  Empty fields
     become NULL.  Line breaks inside quoted text are kept.
     """
-    raw = (spark.read.option("header", "true").option("multiLine", "true").option("lineSep", "\n").option("sep", ";").option("quote", '"').option("escape", '"')
-           .option("encoding", "UTF-8").csv(path))
+    raw = _csv_records(spark, path)
     raw = raw.toDF(*[c.lstrip(BOM) for c in raw.columns])
     wanted = {f.name: f.dataType for f in schema.fields}
     out = []

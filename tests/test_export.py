@@ -64,3 +64,20 @@ def test_a_large_table_is_one_sorted_file(spark, tmp_path):
 def test_an_empty_table_has_a_header_only(spark, tmp_path):
     assert export.write_locale_csv(_table(spark).limit(0), str(tmp_path / "t.csv"), ["id"])["row_count"] == 0
     assert (tmp_path / "t.csv").read_text(encoding="utf-8-sig") == "id;name;price;nights;flag;day\n"
+
+
+def test_line_breaks_in_text_survive_reading_by_blocks(spark, tmp_path):
+    texts = ["plain", 'a "quoted" word', "two\nlines", 'odd " quote\n\nand; more\n"', "  ", None, "end\n"]
+    df = spark.createDataFrame([(i, texts[i % 7], i / 4) for i in range(700)], "id bigint, name string, price double")
+    export.write_locale_csv(df, str(tmp_path / "t.csv"), ["id"])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        back = export.read_locale_csv(spark, str(tmp_path / "t.csv"), df.schema)
+        assert back.orderBy("id").collect() == df.orderBy("id").collect()
+        export.write_locale_csv(df.drop("name"), str(tmp_path / "plain.csv"), ["id"])
+        plain = export.read_locale_csv(spark, str(tmp_path / "plain.csv"), df.drop("name").schema)
+        assert plain.rdd.getNumPartitions() > 1
+        assert plain.orderBy("id").collect() == df.drop("name").orderBy("id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
