@@ -43,3 +43,28 @@ def test_report_ids_are_dense_and_follow_key_order(spark, sf0001):
                     .withColumn("prev", F.lag("k").over(w)).filter(F.col("prev") > F.col("k")))
     assert out_of_order.isEmpty()
     assert report.filter(F.col("district_snapshot_id").isNull()).isEmpty()
+
+
+@pytest.fixture()
+def no_small_tables(spark):
+    """Spark plans as it does for large tables, whose aggregates it does not take for small."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_district_lookups_do_not_shuffle_the_fact(spark, sf0001, no_small_tables):
+    from panelwise.plans import marts
+    fact = spark.createDataFrame([], jobs.Landing(spark, sf0001).fact.schema)
+    areas = spark.createDataFrame([], "district_key string, subdistrict_count long, centroid_latitude double, centroid_longitude double")
+    dates = spark.createDataFrame([], "district_key string, snapshot_date date, district_snapshot_id long, snapshot_label string")
+    text = marts.report_fact(fact, dates, areas)._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_a_replayed_run_reads_only_its_files(spark, sf0001):
+    from pyspark.sql import functions as F
+    staged = jobs._replay_landing(spark, sf0001).staged
+    text = plan_text(staged.filter(F.col("source_file") == "a.csv"))
+    assert "PartitionFilters: [isnotnull(source_file" in text
