@@ -233,11 +233,14 @@ _REST = "(ceil(0.8 * greatest({0}, {1})) - 1)"
 def _guides(lists: DataFrame, turn: int) -> DataFrame:
     """(set_key, guide): for each set the one of another component that leads most of its lists, if they may be similar.
 
-    The leader of a list, among sets of about the same size, is one of its largest component, another one in each turn.
+    The leader of a list, among sets of about the same size, is one of its largest component.  In even turns it is the
+    one with the fewest rarer shingles: among near copies of a text it is closest to that text, so whatever has enough
+    in common with others of the list is mostly linked with it.  In odd turns it is any set, another one each time.
     """
     lists = lists.withColumn("band", F.floor(F.log("size") / F.log(F.lit(1.25))))
-    ranked = (lists.groupBy("shingle", "band", "label").agg(F.count(F.lit(1)).alias("sets"), F.min(F.struct(F.xxhash64("set_key", F.lit(turn)), "set_key", "size")).alias("lead"))
-              .groupBy("shingle", "band").agg(F.max(F.struct("sets", "label", "lead")).alias("most")))
+    rank = F.xxhash64("set_key", F.lit(turn)) if turn % 2 else F.col("place").cast("long")
+    ranked = (lists.groupBy("shingle", "band", "label").agg(F.count(F.lit(1)).alias("sets"), F.min(F.struct(rank.alias("rank"), "set_key", "size")).alias("lead"))
+              .groupBy("shingle", "band").agg(F.max(F.struct("sets", F.bitwise_not("lead.rank").alias("first"), "label", "lead")).alias("most")))
     leads = ranked.select("shingle", "band", F.struct("most.label", "most.lead.set_key", "most.lead.size").alias("lead"))
     return (lists.join(leads, ["shingle", "band"]).filter("label <> lead.label")
             .groupBy("set_key", "size", F.col("lead.set_key").alias("guide"), F.col("lead.size").alias("other")).agg(F.count(F.lit(1)).alias("lists"))

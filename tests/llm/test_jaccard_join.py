@@ -75,6 +75,14 @@ def test_blocks_skip_no_similar_pair():
     assert sorted(found) == want
 
 
+def test_near_copies_are_compared_with_the_closest_to_their_text(spark):
+    """Among copies with 5 to 20 rarer shingles of their own, the one with none guides all others at first."""
+    rows = [(shingle, copy, 146, 0 if copy == 7 else 5 + copy % 16, copy) for shingle in range(30) for copy in range(40)]
+    lists = spark.createDataFrame(rows, "shingle long, set_key long, size int, place int, label long")
+    found = {r.set_key: r.guide for r in jaccard_join._guides(lists, 0).collect()}
+    assert found == {copy: 7 for copy in range(40) if copy != 7}
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b c d e f"), (7, "A b c d e f"), (7, "A b c d e f"), (7, "x y"), (9, "x y"), (None, "alone here"), (None, None)]
     found = jaccard_join.link_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
