@@ -54,6 +54,13 @@ def no_small_tables(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_file_list_does_not_shuffle_the_listing_rows(spark, sf0001, no_small_tables):
+    from panelwise.sources import snapshots
+    rows = spark.createDataFrame([], jobs.Landing(spark, sf0001).table("listing_rows").schema)
+    files = spark.createDataFrame([("a.csv", ["id", "price"])], "source_file string, header array<string>")
+    assert "Exchange hashpartitioning" not in plan_text(snapshots.conform_rows(rows, files))
+
+
 def test_district_lookups_do_not_shuffle_the_fact(spark, sf0001, no_small_tables):
     from panelwise.plans import marts
     fact = spark.createDataFrame([], jobs.Landing(spark, sf0001).fact.schema)
