@@ -1,7 +1,8 @@
 """Near duplicates by consistent weighted sampling of TF-IDF shingles.
 
 A document is a weighted set of its runs of five words: how often each occurs,
-times how rare it is in the corpus.  Improved consistent weighted sampling
+times its inverse document frequency, from exact counts of every run over the
+whole corpus.  Improved consistent weighted sampling
 draws one shingle per hash function so that two documents draw the same one
 with a probability equal to their weighted Jaccard similarity.  Documents that
 agree on all draws of a band are candidates; each is compared with the first
@@ -28,13 +29,13 @@ from panelwise.llm.tables import free_name, written
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, DRAWS = 16, 4
-#: How much more a shingle weighs that is in one of a hundred documents or fewer than one that is in all.
+#: How much more a shingle weighs that hardly any document has than one that all have.  With more, documents made
+#: from one template would differ by their few own words alone.
 RARITY = 0.25
-RARE_SHARE = 0.01
-#: A block of documents reports shingles in at least this share of them, so counts miss at most this share of the corpus.
-REPORTED_SHARE = 0.005
-#: Counters that tell rare shingles from frequent ones; more make the join on rare shingles faster, not more exact.
-COUNTERS = 1 << 20
+#: Bytes of text in a block of documents, and behind the shingles that one group counts.
+BLOCK_BYTES = 1 << 23
+#: Texts hashed at once; their arrays stay in the processor's cache.
+CACHED_BYTES = 1 << 17
 #: Weights are sums of rounded numbers, so bounds on them are loosened by this share.
 SLACK = 1e-5
 
@@ -46,27 +47,13 @@ def _gamma_table(seed: int) -> np.ndarray:
 
 _RATE, _LOG_SCALE = _gamma_table(1), np.log(_gamma_table(2))
 _SHIFT = np.random.default_rng(3).random(1 << 16, np.float32)
+#: An odd factor for each draw turns the hash of a shingle into new bits.
+_FACTORS = np.random.default_rng(4).integers(0, 2**63, BANDS * DRAWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-class Rarity:
-    """Weights of shingles: a few common ones by name, the others alike."""
-
-    def __init__(self, common: np.ndarray, shares: np.ndarray):
-        order = np.argsort(common)
-        self.common = common[order]
-        self.weights = self.weight(shares[order]).astype(np.float32)
-
-    @staticmethod
-    def weight(share: np.ndarray) -> np.ndarray:
-        return 1 + RARITY * np.log(np.maximum(share, RARE_SHARE)) / np.log(RARE_SHARE)
-
-    def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        out = np.full(len(hashes), 1 + RARITY, np.float32)
-        if len(self.common):
-            at = np.minimum(np.searchsorted(self.common, hashes), len(self.common) - 1)
-            known = self.common[at] == hashes
-            out[known] = self.weights[at[known]]
-        return out
+def rarity(frequencies: np.ndarray, documents: int) -> np.ndarray:
+    """Weights by inverse document frequency: 1 for a shingle that all documents have, up to 1 + RARITY for the rarest."""
+    return 1 + RARITY * np.log((1 + documents) / (1 + frequencies.astype(float))) / np.log(1 + documents)
 
 
 def weighted_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,25 +67,70 @@ def weighted_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return text[first], hashes[first], np.diff(np.append(first, len(text)))
 
 
-def common_shingles(documents: DataFrame) -> Rarity:
-    """Document frequencies of all shingles that are in more than RARE_SHARE of the documents.
+def all_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weighted sets of a whole column, in order of text and shingle."""
+    parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for row, data, at in text_slices(texts, CACHED_BYTES):
+        text, hashes, often = weighted_sets(data, at)
+        parts.append((text + row, hashes, often))
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def _numbers(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers in a column of binary values, one value after the other."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _binary(numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A column of binary values: the numbers up to each end, from the end before."""
+    at = np.concatenate([[0], ends]) * numbers.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(numbers))])
+
+
+def _steps(hashes: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
+    """Ascending hashes up to each end, as steps from one to the next: the high bits of most are zeros, which compress well."""
+    steps, starts = np.diff(hashes, prepend=np.uint64(0)), np.append(0, ends[:-1])[np.diff(ends, prepend=0) > 0]
+    steps[starts] = hashes[starts]
+    return {"low": _binary(steps.astype(np.uint32), ends), "middle": _binary((steps >> np.uint64(32)).astype(np.uint16), ends),
+            "high": _binary((steps >> np.uint64(48)).astype(np.uint16), ends)}
+
+
+def _from_steps(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes of such rows, and where those of each row end."""
+    low, middle, high = (_numbers(rows.column(name), kind).astype(np.uint64) for name, kind in (("low", np.uint32), ("middle", np.uint16), ("high", np.uint16)))
+    sizes = np.array([len(x) // 4 for x in rows.column("low").to_pylist()])
+    sums, ends = np.cumsum(np.append(np.uint64(0), low | middle << np.uint64(32) | high << np.uint64(48))), np.cumsum(sizes)
+    return sums[1:] - np.repeat(sums[ends - sizes], sizes), ends
+
+
+def block_shingles(texts: pa.Array, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of a block in order, how many of its texts have each, and where each range of hashes ends."""
+    hashes, documents = np.unique(all_sets(texts)[1], return_counts=True)
+    part = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+    return hashes, documents.astype(np.uint32), np.searchsorted(part, np.arange(ranges, dtype=np.uint64), "right")
+
 
-    Blocks of documents report what is frequent in them (lossy counting), so
-    the result is short however large the corpus is: a document has a share of
-    at most its own shingles in it.
+def document_frequencies(blocks: DataFrame, ranges: int) -> DataFrame:
+    """(block, part, frequencies) for (block, text): how many documents of the corpus have each shingle of a block.
+
+    Every block sends each of its shingles once, whatever the number of texts
+    that have it, to the group that counts this range of hashes.  The counts
+    come back in order of the hashes, so the hashes themselves need not.
     """
 
-    def report(batches):
-        for batch in batches:
-            found = [weighted_sets(data, at)[1] for _, data, at in text_slices(batch.column(0))]
-            values, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, int))
-            often = counts >= max(2, REPORTED_SHARE * batch.num_rows)
-            yield pa.record_batch([pa.array(values[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["shingle", "documents"])
+    def send(group: pa.Table) -> pa.Table:
+        hashes, documents, ends = block_shingles(group.column("text").combine_chunks(), ranges)
+        return pa.table({"block": pa.repeat(group.column("block")[0], ranges), "part": pa.array(np.arange(ranges)),
+                         **_steps(hashes, ends), "documents": _binary(documents, ends)})
 
-    total = documents.count()
-    rows = (documents.select("text").mapInArrow(report, "shingle long, documents long").groupBy("shingle")
-            .agg(F.sum("documents").alias("documents")).filter(F.col("documents") > RARE_SHARE * total).toArrow())
-    return Rarity(rows.column("shingle").to_numpy().view(np.uint64), rows.column("documents").to_numpy() / max(total, 1))
+    def count(group: pa.Table) -> pa.Table:
+        (hashes, ends), documents = _from_steps(group), _numbers(group.column("documents"), np.uint32)
+        distinct, place = np.unique(hashes, return_inverse=True)
+        total = np.bincount(place, documents, len(distinct)).astype(np.uint32)
+        return pa.table({"block": group.column("block"), "part": group.column("part"), "frequencies": _binary(total[place], ends)})
+
+    sent = blocks.groupBy("block").applyInArrow(send, "block long, part long, low binary, middle binary, high binary, documents binary")
+    return sent.groupBy("part").applyInArrow(count, "block long, part long, frequencies binary")
 
 
 def signatures(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
@@ -108,13 +140,13 @@ def signatures(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts:
         return keys
     first = np.flatnonzero(np.diff(text, prepend=-1))
     sizes, owner = np.diff(np.append(first, len(text))), text[first]
-    log_weight = np.log(weights)
+    log_weight = np.log(weights).astype(np.float32)
     for k in range(BANDS * DRAWS):
-        bits = mix(hashes + np.uint64((k + 1) * 0xD1342543DE82EF95 % 2**64))
-        rate = _RATE[bits & np.uint64(0xFFFF)]
-        shift = _SHIFT[(bits >> np.uint64(16)) & np.uint64(0xFFFF)]
+        # Four groups of 16 bits, the last one the best mixed.
+        bits = (hashes * _FACTORS[k]).view(np.uint16).reshape(-1, 4)
+        rate, shift, log_scale = _RATE.take(bits[:, 3]), _SHIFT.take(bits[:, 2]), _LOG_SCALE.take(bits[:, 1])
         level = np.floor(log_weight / rate + shift)
-        cost = _LOG_SCALE[(bits >> np.uint64(32)) & np.uint64(0xFFFF)] - rate * (level - shift + 1)
+        cost = log_scale - rate * (level - shift + 1)
         least = np.minimum.reduceat(cost, first)
         # The first shingle with the least cost; texts and shingles are in order.
         hits = np.flatnonzero(cost == np.repeat(least, sizes))
@@ -123,107 +155,100 @@ def signatures(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts:
     return keys
 
 
-def _band_keys(rarity: Rarity):
-    @F.arrow_udf(T.ArrayType(T.LongType()))
-    def bands(texts: pa.Array) -> pa.Array:
-        parts, filled = [], []
-        for _, data, at in text_slices(texts):
-            text, hashes, often = weighted_sets(data, at)
-            parts.append(signatures(text, hashes, often * rarity(hashes), len(at) - 1))
-            filled.append(np.bincount(text, minlength=len(at) - 1) > 0)
-        keys = np.concatenate(parts) if parts else np.zeros((0, BANDS), np.uint64)
-        filled = np.concatenate(filled) if filled else np.zeros(0, bool)
-        ends = np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[filled].ravel().view(np.int64)))
-
-    return bands
+def signed(documents: DataFrame, total: int) -> DataFrame:
+    """(doc_id, text, bands, frequencies) for each (doc_id, text) of ``total`` documents.
 
-
-def weighted_jaccard(left: pa.Array, right: pa.Array, rarity: Rarity) -> np.ndarray:
-    """The similarity of each pair of texts, from the whole texts."""
+    ``bands`` is empty for texts without shingles.  ``frequencies`` has the
+    document frequency of each shingle of the text, in order of their hashes.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = 1 + size // BLOCK_BYTES
+    blocks = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"))
+
+    def sign(group: pa.Table, found: pa.Table) -> pa.Table:
+        texts = group.column("text").combine_chunks()
+        text, hashes, often = all_sets(texts)
+        known = _numbers(found.sort_by("part").column("frequencies"), np.uint32)
+        frequencies = known[np.unique(hashes, return_inverse=True)[1]]
+        ends = np.cumsum(np.bincount(text, minlength=len(texts)))
+        keys = signatures(text, hashes, often * rarity(frequencies, total), len(texts))
+        filled = np.diff(ends, prepend=0) > 0
+        bands = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)),
+                                         pa.array(keys[filled].ravel().view(np.int64)))
+        return pa.table({"doc_id": group.column("doc_id"), "text": texts, "bands": bands, "frequencies": _binary(frequencies, ends)})
+
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return (blocks.groupBy("block").cogroup(document_frequencies(blocks, count).groupBy("block"))
+            .applyInArrow(sign, f"doc_id {kind}, text string, bands array<long>, frequencies binary"))
+
+
+def weighted_jaccard(left: tuple[pa.Array, pa.Array], right: tuple[pa.Array, pa.Array], total: int) -> np.ndarray:
+    """The similarity of each pair of texts, from the whole texts and the document frequencies of their shingles."""
     out = []
-    for k in range(0, len(left), 64):
+    for k in range(0, len(left[0]), 64):
         sides = []
-        for column in (left.slice(k, 64), right.slice(k, 64)):
-            parts = [(at0, *weighted_sets(data, at)) for at0, data, at in text_slices(column)]
-            sides.append([np.concatenate(x) for x in zip(*((text + at0, h, n * rarity(h)) for at0, text, h, n in parts))])
-        (pair, hashes, weight), rows = (np.concatenate(x) for x in zip(*sides)), len(left.slice(k, 64))
+        for texts, frequencies in (left, right):
+            pair, hashes, often = all_sets(texts.slice(k, 64))
+            sides.append((pair, hashes, often * rarity(_numbers(frequencies.slice(k, 64), np.uint32), total)))
+        (pair, hashes, weight), rows = (np.concatenate(x) for x in zip(*sides)), len(left[0].slice(k, 64))
         order = np.lexsort((hashes, pair))
-        pair, hashes, weight = pair[order], hashes[order], weight[order].astype(float)
+        pair, hashes, weight = pair[order], hashes[order], weight[order]
         both = np.flatnonzero((pair[1:] == pair[:-1]) & (hashes[1:] == hashes[:-1]))
         shared = np.bincount(pair[both], np.minimum(weight[both], weight[both + 1]), rows)
         out.append(shared / np.maximum(np.bincount(pair, weight, rows) - shared, 1e-9))
     return np.concatenate(out) if out else np.zeros(0)
 
 
-def _links(pairs: DataFrame, texts: DataFrame, rarity: Rarity) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, total: int) -> DataFrame:
     """(first, other, similar) for distinct pairs of text ids, compared by their whole texts."""
 
     @F.arrow_udf(T.DoubleType())
-    def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array(weighted_jaccard(a, b, rarity))
-
-    one, two = (texts.select(F.col("text_id").alias(side), F.col("text").alias(f"{side}_text")) for side in ("first", "other"))
-    return written(pairs.join(two, "other").join(one, "first")
-                   .select("first", "other", (similarity("first_text", "other_text") >= SIMILARITY).alias("similar")), "links")
+    def similarity(a: pa.Array, a_frequencies: pa.Array, b: pa.Array, b_frequencies: pa.Array) -> pa.Array:
+        return pa.array(weighted_jaccard((a, a_frequencies), (b, b_frequencies), total))
 
+    one, two = (texts.select(F.col("text_id").alias(side), F.col("text").alias(f"{side}_text"), F.col("frequencies").alias(f"{side}_frequencies"))
+                for side in ("first", "other"))
+    alike = similarity("first_text", "first_frequencies", "other_text", "other_frequencies") >= SIMILARITY
+    return written(pairs.join(two, "other").join(one, "first").select("first", "other", alike.alias("similar")), "links")
 
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(COUNTERS)).astype(np.int64)
 
-
-def shingle_counts(texts: DataFrame) -> np.ndarray:
-    """How many shingles of the texts fall on each counter."""
-
-    def count(batches):
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, data, at in text_slices(batch.column(0)):
-                counts += np.bincount(_counter(weighted_sets(data, at)[1]), minlength=COUNTERS)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["counter", "shingles"])
-
-    rows = texts.select("text").mapInArrow(count, "counter long, shingles long").groupBy("counter").agg(F.sum("shingles").alias("shingles")).toArrow()
-    out = np.zeros(COUNTERS, np.int64)
-    out[rows.column("counter").to_numpy()] = rows.column("shingles").to_numpy()
-    return out
-
-
-def rare_parts(data: np.ndarray, offsets: np.ndarray, rarity: Rarity, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+def rare_parts(texts: pa.Array, frequencies: np.ndarray, total: int) -> tuple[np.ndarray, ...]:
     """(text, shingle, weight of the text, weight from this shingle on) for the rarest shingles of each text.
 
     With shingles in one order for all texts, rare ones first, two similar texts
     share one before either has less than SIMILARITY of its weight left.
     """
-    text, hashes, often = weighted_sets(data, offsets)
-    weights = (often * rarity(hashes)).astype(float)
-    order = np.lexsort((hashes, counts[_counter(hashes)], text))
+    text, hashes, often = all_sets(texts)
+    weights = often * rarity(frequencies, total)
+    order = np.lexsort((hashes, frequencies, text))
     text, hashes, weights = text[order], hashes[order], weights[order]
-    whole = np.bincount(text, weights, len(offsets) - 1)
+    whole = np.bincount(text, weights, len(texts))
     left = np.cumsum(whole)[text] - np.cumsum(weights) + weights
     keep = left >= SIMILARITY * (1 - SLACK) * whole[text]
     return text[keep], hashes[keep], whole[text[keep]], left[keep]
 
 
-def pairs_between_classes(texts: DataFrame, rarity: Rarity) -> DataFrame:
-    """Distinct (first, other) of (text_id, label, text) with different labels: all similar pairs and few others.
+def pairs_between_classes(texts: DataFrame, total: int) -> DataFrame:
+    """Distinct (first, other) of (text_id, label, text, frequencies) with different labels: all similar pairs and few others.
 
     Similar texts share at least ``shared`` of the sum of their weights.  For the
     lighter text this is more than SIMILARITY of its own weight, so fewer of its
     shingles have to be looked up, and none that a template brings along.
     """
-    counts, shared = shingle_counts(texts), SIMILARITY / (1 + SIMILARITY) * (1 - SLACK)
+    shared = SIMILARITY / (1 + SIMILARITY) * (1 - SLACK)
 
     def parts(batches):
-        for batch in batches:
-            for row, data, at in text_slices(batch.column(2)):
-                text, hashes, whole, left = rare_parts(data, at, rarity, counts)
-                owner = pa.array(text + row)
+        for whole_batch in batches:
+            for k in range(0, whole_batch.num_rows, 256):
+                batch = whole_batch.slice(k, 256)
+                text, hashes, whole, left = rare_parts(batch.column(2), _numbers(batch.column(3), np.uint32), total)
+                owner = pa.array(text)
                 yield pa.record_batch([batch.column(0).take(owner), batch.column(1).take(owner), pa.array(hashes.view(np.int64)), pa.array(whole), pa.array(left)],
                                       ["text_id", "label", "shingle", "whole", "left"])
 
     kind = texts.schema["text_id"].dataType.simpleString()
-    rows = written(texts.select("text_id", "label", "text").mapInArrow(parts, f"text_id {kind}, label {kind}, shingle long, whole double, left double"), "rare-shingles")
+    rows = written(texts.select("text_id", "label", "text", "frequencies")
+                   .mapInArrow(parts, f"text_id {kind}, label {kind}, shingle long, whole double, left double"), "rare-shingles")
     mixed = rows.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most").select("shingle")
     rows = written(rows.join(mixed, "shingle", "left_semi"), "shared-rare-shingles")
     a, b = rows.filter(F.col("left") >= 2 * shared * F.col("whole")).alias("a"), rows.alias("b")
@@ -259,9 +284,9 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     texts.  Rows with a null doc_id are never linked and are their own class.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rarity = common_shingles(documents)
-    texts = written(documents.select("doc_id", F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")).alias("hash"),
-                                     _band_keys(rarity)("text").alias("bands")), "signatures")
+    total = documents.count()
+    hashed = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    texts = written(signed(documents, total).withColumn("hash", hashed).drop("text"), "signatures")
     copies = texts.groupBy("hash").agg(F.min("doc_id").alias("text_id"), F.min_by("bands", "doc_id").alias("bands")).filter("text_id is not null")
     copies = written(copies, "distinct-texts")
     members = written(copies.select("text_id", F.posexplode("bands").alias("band", "key")), "bands")
@@ -269,15 +294,17 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     members = written(members.join(firsts.drop("size"), ["band", "key"]), "shared-bands")
     pairs = written(members.filter("text_id > first").select("first", F.col("text_id").alias("other")).distinct(), "pairs")
     # The list of candidates grows with the corpus, so it is never broadcast.
-    needed = written(documents.join(members.select(F.col("text_id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
-                     .withColumnRenamed("doc_id", "text_id"), "candidate-texts").dropDuplicates(["text_id"])
-    links = _links(pairs, needed, rarity).filter("similar").select("first", "other")
+    wanted = (texts.select("doc_id", "hash", "frequencies").join(members.select(F.col("text_id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
+              .dropDuplicates(["doc_id"]))
+    needed = written(documents.withColumn("hash", hashed).join(wanted.hint("merge"), ["doc_id", "hash"])
+                     .select(F.col("doc_id").alias("text_id"), "text", "frequencies"), "candidate-texts").dropDuplicates(["text_id"])
+    links = _links(pairs, needed, total).filter("similar").select("first", "other")
     labels = components(links).withColumnRenamed("node", "text_id")
     members = members.join(labels, "text_id", "left").withColumn("label", F.coalesce("label", "text_id"))
     mixed = members.groupBy("band", "key").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most")
     apart = written(members.join(mixed, ["band", "key"], "left_semi").select("text_id", "label").distinct(), "apart")
-    between = written(pairs_between_classes(written(needed.join(apart.hint("merge"), "text_id"), "texts-apart"), rarity), "pairs-between")
-    labels = components(links.union(_links(between, needed, rarity).filter("similar").select("first", "other")))
+    between = written(pairs_between_classes(written(needed.join(apart.hint("merge"), "text_id"), "texts-apart"), total), "pairs-between")
+    labels = components(links.union(_links(between, needed, total).filter("similar").select("first", "other")))
     classes = copies.select("hash", "text_id").join(labels.withColumnRenamed("node", "text_id"), "text_id", "left")
     return (texts.select("doc_id", "hash").join(classes, "hash", "left")
             .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "text_id")).alias("class_id")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -11,7 +12,6 @@ import time
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from panelwise.llm import html_text, mixing, near_duplicates, packing, quality, repeats, secrets, tokens, top_k, warc
@@ -94,6 +94,33 @@ def test_near_copies_share_a_class(docs, rows):
     assert sorted(r.doc_id for r in near_duplicates.keep_one(docs).collect()) == [0, 3, *range(5, len(rows) - 1)]
 
 
+def tf_idf(texts: list[str]) -> list[dict[str, float]]:
+    """The weight of every run of five words in each text."""
+    runs = [collections.Counter(" ".join(w[k:k + 5]) for k in range(len(w) - 4)) for w in map(str.split, texts)]
+    documents = collections.Counter(run for found in runs for run in found)
+    rarity = {run: math.log((1 + len(texts)) / (1 + n)) / math.log(1 + len(texts)) for run, n in documents.items()}
+    return [{run: n * (1 + near_duplicates.RARITY * rarity[run]) for run, n in found.items()} for found in runs]
+
+
+def weighted_similarity(one: dict[str, float], two: dict[str, float]) -> float:
+    shared = sum(min(weight, two[run]) for run, weight in one.items() if run in two)
+    return shared / (sum(one.values()) + sum(two.values()) - shared)
+
+
+def test_shingles_weigh_by_how_many_documents_have_them(spark, monkeypatch):
+    """Invented texts: passages in 1, 2, 3 and more of 400 documents, counted exactly over many blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 20_000)
+    rng = random.Random(21)
+    passages = [invented(rng, 12) for _ in range(30)]
+    texts = [" ".join([invented(rng, 20), *(p for n, p in enumerate(passages) if k % (n + 1) == 0 and k < 40 * (n + 1))]) for k in range(400)]
+    runs = [{" ".join(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    documents = collections.Counter(run for found in runs for run in found)
+    assert {1, 2, 3} < set(documents.values())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    for r in near_duplicates.signed(docs, len(texts)).collect():
+        assert sorted(np.frombuffer(r.frequencies, "<u4").tolist()) == sorted(documents[run] for run in runs[r.doc_id])
+
+
 def test_near_copies_within_a_template_are_all_found(spark):
     """Invented texts: many share most of their words, and some of these are near copies of each other."""
     rng = random.Random(6)
@@ -105,9 +132,9 @@ def test_near_copies_within_a_template_are_all_found(spark):
     chain = invented(rng, 360).split()
     texts += [" ".join(chain[20 * k:20 * k + 300]) for k in range(4)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rarity = near_duplicates.common_shingles(docs)
     pairs = [(a, b) for a in range(len(texts)) for b in range(a + 1, len(texts))]
-    alike = near_duplicates.weighted_jaccard(pa.array([texts[a] for a, _ in pairs]), pa.array([texts[b] for _, b in pairs]), rarity)
+    sets = tf_idf(texts)
+    alike = [weighted_similarity(sets[a], sets[b]) for a, b in pairs]
     want = list(range(len(texts)))
     for (a, b), similarity in zip(pairs, alike):
         if similarity >= near_duplicates.SIMILARITY and want[a] != want[b]:
