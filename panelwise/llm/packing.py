@@ -11,6 +11,7 @@ one group holds the last few.  No task ever sees all pieces.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelwise.llm.tables import written
+from panelwise.llm.tokens import byte_letters
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -53,25 +55,36 @@ class WordEncoder:
         normalise = self.tokenizer.normalizer.normalize_str
         self.apart = frozenset(c for c in map(chr, range(0x80, 0x323B0)) if c.isalpha() and not normalise(c).isalpha())
         self.known: dict[str, bytes] = {}
+        # Words of small Latin letters pass the normaliser and the splitter unchanged, so merging their bytes is all there is to do.
+        self.merge, self.letters = self.tokenizer.model.tokenize, {byte: letter for letter, byte in byte_letters().items()}
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of new words.  Most are known but for a capital or a sign at the end."""
+    def _learn(self, words: Iterable[str]) -> dict[str, bytes]:
+        """Ids of new words and their parts.  Most are known but for a capital or signs at the end."""
         roots = {w: _root(w, self.apart) for w in words}
-        unknown = list({r for root in roots.values() for r in root if r not in self.known})
-        new: dict[str, bytes] = {}
+        unknown, new = [], {}
+        for root in {r for root in roots.values() for r in root}.difference(self.known):
+            if root.isalpha() and root.islower() and max(root) < "\u0250":
+                letters = root if root.isascii() else root.encode().decode("latin-1").translate(self.letters)
+                new[root] = pack_ids([token.id for token in self.merge(letters)])
+            else:
+                unknown.append(root)
         for k in range(0, len(unknown), ENCODED_AT_ONCE):
             part = unknown[k:k + ENCODED_AT_ONCE]
             new.update((root, pack_ids(e.ids)) for root, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)))
-        found = new | {w: b"".join([new[r] if r in new else self.known[r] for r in root]) for w, root in roots.items()}
-        if len(self.known) < REMEMBERED:
-            self.known.update(found)
-        return found
+        return new | {w: b"".join([new[r] if r in new else self.known[r] for r in root]) for w, root in roots.items()}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         for text in texts:
             words = text.replace("\n", " ").split(" ")
-            new = self._learn([word for word in set(words) if word not in self.known])
-            yield b"".join([new[w] if w in new else self.known[w] for w in words] if new else map(self.known.__getitem__, words))
+            full = len(self.known) >= REMEMBERED
+            new = set(words).difference(self.known)
+            if new:
+                new = self._learn(new)
+                self.known.update(new)
+            yield b"".join(map(self.known.__getitem__, words))
+            if full:
+                for word in new:
+                    del self.known[word]
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -79,16 +92,17 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 def _root(word: str, apart: frozenset[str]) -> tuple[str, ...]:
-    """Parts that the splitter encodes one by one: a word in lower case and the sign after it.
+    """Parts that the splitter encodes one by one: a word in lower case and the signs after it.
 
     Words with letters that the vocabulary takes ``apart`` into a letter and
     a mark are one part, as they are.
     """
-    body = word[:-1] if word[-1:] in (".", ",") else word
+    body = word.rstrip(string.punctuation)
     if not body.isalpha() or not apart.isdisjoint(body):
         return (word,)
     # A capital sigma has two small forms, and the vocabulary's choice isn't Python's.
-    return (body.lower() if "\u03a3" not in body else body, *word[len(body):])
+    lower = body.lower() if "\u03a3" not in body else body
+    return (lower, word[len(body):]) if len(body) < len(word) else (lower,)
 
 
 @lru_cache(maxsize=2)

@@ -191,6 +191,21 @@ def test_word_ids_match_the_library_for_all_letters():
     assert [t for t, ids, w in zip(texts, own.encode(texts), want) if ids != w] == []
 
 
+def test_word_ids_match_the_library_when_no_more_words_are_remembered(monkeypatch):
+    """Invented words of Latin letters, with signs after them; each new word costs no call of the whole library."""
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(packing, "REMEMBERED", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, own = Tokenizer.from_file(path), packing.WordEncoder(path)
+    rng = random.Random(22)
+    texts = [" ".join("".join(rng.choice("abeiorstéüßñÄİ") for _ in range(rng.randint(1, 9))) + rng.choice(("", "", ".", "...", "$%&", "'", "_!", "'s"))
+                      for _ in range(60)) for _ in range(40)]
+    want = [packing.pack_ids(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert list(own.encode(texts)) == want
+    assert len(own.known) < 400
+    assert packing._root("Straße$%&", own.apart) == ("straße", "$%&")
+
+
 def test_packing_does_not_depend_on_the_shuffle_setting(spark):
     rng = random.Random(12)
     pieces = spark.createDataFrame([(k, rng.randint(1, 4096) if rng.random() < 0.2 else rng.randint(1, 900)) for k in range(4000)], "piece long, length long")
