@@ -17,13 +17,16 @@ signature comparison, and no step lists the pairs within a class.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwise.llm.spans import mix, shingles, text_slices
+from panelwise.llm.spans import CACHED_BYTES, mix, shingles, text_slices
 from panelwise.llm.tables import free_name, written
 
 WORDS = 5
@@ -32,10 +35,8 @@ BANDS, DRAWS = 16, 4
 #: How much more a shingle weighs that hardly any document has than one that all have.  With more, documents made
 #: from one template would differ by their few own words alone.
 RARITY = 0.25
-#: Bytes of text in a block of documents, and behind the shingles that one group counts.
-BLOCK_BYTES = 1 << 23
-#: Texts hashed at once; their arrays stay in the processor's cache.
-CACHED_BYTES = 1 << 17
+#: Bytes of text in a block of documents; one group counts the shingles behind twice as many.
+BLOCK_BYTES = 1 << 22
 #: Weights are sums of rounded numbers, so bounds on them are loosened by this share.
 SLACK = 1e-5
 
@@ -67,12 +68,16 @@ def weighted_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return text[first], hashes[first], np.diff(np.append(first, len(text)))
 
 
+def slice_sets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, rows, text, shingle, occurrences) for slices of a column whose arrays stay in the processor's cache."""
+    for row, data, at in text_slices(texts, CACHED_BYTES):
+        yield row, len(at) - 1, *weighted_sets(data, at)
+
+
 def all_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The weighted sets of a whole column, in order of text and shingle."""
     parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-    for row, data, at in text_slices(texts, CACHED_BYTES):
-        text, hashes, often = weighted_sets(data, at)
-        parts.append((text + row, hashes, often))
+    parts += [(text + row, hashes, often) for row, _, text, hashes, often in slice_sets(texts)]
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
@@ -97,15 +102,21 @@ def _steps(hashes: np.ndarray, ends: np.ndarray) -> dict[str, pa.Array]:
 
 def _from_steps(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All hashes of such rows, and where those of each row end."""
-    low, middle, high = (_numbers(rows.column(name), kind).astype(np.uint64) for name, kind in (("low", np.uint32), ("middle", np.uint16), ("high", np.uint16)))
-    sizes = np.array([len(x) // 4 for x in rows.column("low").to_pylist()])
-    sums, ends = np.cumsum(np.append(np.uint64(0), low | middle << np.uint64(32) | high << np.uint64(48))), np.cumsum(sizes)
-    return sums[1:] - np.repeat(sums[ends - sizes], sizes), ends
+    ends = np.cumsum(pa.compute.binary_length(rows.column("low")).to_numpy() // 4)
+    sizes, sums = np.diff(ends, prepend=0), np.zeros(1 + ends[-1], np.uint64)
+    hashes = sums[1:]
+    # Parts are added in place: the hashes of a group are its largest array.
+    for name, kind, shift in (("high", np.uint16, 16), ("middle", np.uint16, 32), ("low", np.uint32, 0)):
+        hashes |= _numbers(rows.column(name), kind)
+        hashes <<= np.uint64(shift)
+    np.cumsum(hashes, out=hashes)
+    hashes -= np.repeat(sums[ends - sizes], sizes)
+    return hashes, ends
 
 
 def block_shingles(texts: pa.Array, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of a block in order, how many of its texts have each, and where each range of hashes ends."""
-    hashes, documents = np.unique(all_sets(texts)[1], return_counts=True)
+    hashes, documents = np.unique(np.concatenate([hashes for *_, hashes, _ in slice_sets(texts)]), return_counts=True)
     part = (hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
     return hashes, documents.astype(np.uint32), np.searchsorted(part, np.arange(ranges, dtype=np.uint64), "right")
 
@@ -133,6 +144,11 @@ def document_frequencies(blocks: DataFrame, ranges: int) -> DataFrame:
     return sent.groupBy("part").applyInArrow(count, "block long, part long, frequencies binary")
 
 
+def text_hash() -> Column:
+    """128 bits by which equal texts are known."""
+    return F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+
+
 def signatures(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts: int) -> np.ndarray:
     """One 64-bit key per text and band; texts without shingles have zeros."""
     keys = np.zeros((texts, BANDS), np.uint64)
@@ -155,31 +171,56 @@ def signatures(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, texts:
     return keys
 
 
+def sign_block(texts: pa.Array, counts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, frequencies, shingles of each text) of a block.
+
+    ``counts`` has the document frequency of each distinct shingle of the block
+    in order.  Weights and draws are worked out slice by slice, so beside the
+    hashes no array is as long as the block.
+    """
+    slices, hashes = [], []
+    for _, rows, text, found, often in slice_sets(texts):
+        slices.append((rows, text.astype(np.int32), often.astype(np.int32)))
+        hashes.append(found)
+    hashes = np.concatenate(hashes)
+    order, place = np.argsort(hashes), np.zeros(len(hashes), np.int32)
+    ordered = hashes[order]
+    np.cumsum(ordered[1:] != ordered[:-1], out=place[1:])
+    frequencies = np.empty(len(hashes), np.uint32)
+    frequencies[order] = counts[place]
+    del order, ordered, place
+    keys, sizes, start = [], [], 0
+    for rows, text, often in slices:
+        part = slice(start, start := start + len(text))
+        keys.append(signatures(text, hashes[part], often * rarity(frequencies[part], total), rows))
+        sizes.append(np.bincount(text, minlength=rows))
+    return np.concatenate(keys), frequencies, np.concatenate(sizes)
+
+
 def signed(documents: DataFrame, total: int) -> DataFrame:
-    """(doc_id, text, bands, frequencies) for each (doc_id, text) of ``total`` documents.
+    """(doc_id, hash, bands, frequencies) for each (doc_id, text) of ``total`` documents.
 
-    ``bands`` is empty for texts without shingles.  ``frequencies`` has the
-    document frequency of each shingle of the text, in order of their hashes.
+    ``hash`` is that of the text.  ``bands`` is empty for texts without
+    shingles.  ``frequencies`` has the document frequency of each shingle of
+    the text, in order of their hashes.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = 1 + size // BLOCK_BYTES
-    blocks = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"))
+    # Both uses of the blocks read the same columns, so the texts are shuffled once.
+    blocks = documents.select("doc_id", "text", text_hash()["a"].alias("a"), text_hash()["b"].alias("b"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block"))
 
     def sign(group: pa.Table, found: pa.Table) -> pa.Table:
-        texts = group.column("text").combine_chunks()
-        text, hashes, often = all_sets(texts)
-        known = _numbers(found.sort_by("part").column("frequencies"), np.uint32)
-        frequencies = known[np.unique(hashes, return_inverse=True)[1]]
-        ends = np.cumsum(np.bincount(text, minlength=len(texts)))
-        keys = signatures(text, hashes, often * rarity(frequencies, total), len(texts))
-        filled = np.diff(ends, prepend=0) > 0
+        keys, frequencies, sizes = sign_block(group.column("text").combine_chunks(), _numbers(found.sort_by("part").column("frequencies"), np.uint32), total)
+        filled = sizes > 0
         bands = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)),
                                          pa.array(keys[filled].ravel().view(np.int64)))
-        return pa.table({"doc_id": group.column("doc_id"), "text": texts, "bands": bands, "frequencies": _binary(frequencies, ends)})
+        return pa.table({"doc_id": group.column("doc_id"), "a": group.column("a"), "b": group.column("b"),
+                         "bands": bands, "frequencies": _binary(frequencies, np.cumsum(sizes))})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return (blocks.groupBy("block").cogroup(document_frequencies(blocks, count).groupBy("block"))
-            .applyInArrow(sign, f"doc_id {kind}, text string, bands array<long>, frequencies binary"))
+    return (blocks.groupBy("block").cogroup(document_frequencies(blocks, 1 + count // 2).groupBy("block"))
+            .applyInArrow(sign, f"doc_id {kind}, a long, b long, bands array<long>, frequencies binary")
+            .select("doc_id", F.struct("a", "b").alias("hash"), "bands", "frequencies"))
 
 
 def weighted_jaccard(left: tuple[pa.Array, pa.Array], right: tuple[pa.Array, pa.Array], total: int) -> np.ndarray:
@@ -285,8 +326,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     total = documents.count()
-    hashed = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    texts = written(signed(documents, total).withColumn("hash", hashed).drop("text"), "signatures")
+    texts = written(signed(documents, total), "signatures")
     copies = texts.groupBy("hash").agg(F.min("doc_id").alias("text_id"), F.min_by("bands", "doc_id").alias("bands")).filter("text_id is not null")
     copies = written(copies, "distinct-texts")
     members = written(copies.select("text_id", F.posexplode("bands").alias("band", "key")), "bands")
@@ -296,7 +336,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     # The list of candidates grows with the corpus, so it is never broadcast.
     wanted = (texts.select("doc_id", "hash", "frequencies").join(members.select(F.col("text_id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi")
               .dropDuplicates(["doc_id"]))
-    needed = written(documents.withColumn("hash", hashed).join(wanted.hint("merge"), ["doc_id", "hash"])
+    needed = written(documents.withColumn("hash", text_hash()).join(wanted.hint("merge"), ["doc_id", "hash"])
                      .select(F.col("doc_id").alias("text_id"), "text", "frequencies"), "candidate-texts").dropDuplicates(["text_id"])
     links = _links(pairs, needed, total).filter("similar").select("first", "other")
     labels = components(links).withColumnRenamed("node", "text_id")

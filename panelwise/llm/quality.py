@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelwise.llm.spans import SpanHasher, mix, owners, text_slices, word_spans
+from panelwise.llm.spans import CACHED_BYTES, SpanHasher, mix, owners, text_slices, word_spans
 from panelwise.llm.tables import free_name, written
 
 MIN_WORDS = 50
@@ -85,7 +85,7 @@ def _sums(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 @F.arrow_udf(T.StructType([T.StructField(f, T.LongType()) for f in _FIELDS]))
 def text_measures(texts: pa.Array) -> pa.Array:
     """Counts of words, symbols, lines and repetitions of each whole text; null counts as empty."""
-    parts = [_measure_slice(data, offsets) for _, data, offsets in text_slices(texts)]
+    parts = [_measure_slice(data, offsets) for _, data, offsets in text_slices(texts, CACHED_BYTES)]
     columns = [np.concatenate(x) for x in zip(*parts)] if parts else [np.zeros(0)] * len(_FIELDS)
     return pa.StructArray.from_arrays([pa.array(x.astype(np.int64)) for x in columns], _FIELDS)
 

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+#: A limit for slices whose arrays stay in the processor's cache.
+CACHED_BYTES = 1 << 17
 
 _BYTES = np.arange(256)
 #: Words are runs of bytes other than space and the controls 0x09 to 0x0D.

@@ -9,9 +9,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelwise.llm import html_text, mixing, near_duplicates, packing, quality, repeats, secrets, tokens, top_k, warc
@@ -121,6 +123,24 @@ def test_shingles_weigh_by_how_many_documents_have_them(spark, monkeypatch):
         assert sorted(np.frombuffer(r.frequencies, "<u4").tolist()) == sorted(documents[run] for run in runs[r.doc_id])
 
 
+def test_signing_a_block_needs_little_memory():
+    """Invented texts: beside the hashes of a block, only arrays of single slices are made."""
+    rng = random.Random(22)
+    texts = pa.array([invented(rng, 300) for _ in range(3000)])
+    text, hashes, often = near_duplicates.all_sets(texts)
+    counts = np.unique(hashes, return_counts=True)[1].astype(np.uint32)
+    known = counts[np.unique(hashes, return_inverse=True)[1]]
+    want = near_duplicates.signatures(text, hashes, often * near_duplicates.rarity(known, 3000), 3000)
+    tracemalloc.start()
+    try:
+        keys, frequencies, sizes = near_duplicates.sign_block(texts, counts, 3000)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (keys == want).all() and (frequencies == known).all() and (sizes == np.bincount(text)).all()
+    assert most < 60 * len(hashes)
+
+
 def test_near_copies_within_a_template_are_all_found(spark):
     """Invented texts: many share most of their words, and some of these are near copies of each other."""
     rng = random.Random(6)
