@@ -46,6 +46,9 @@ DERIVED = 200
 #: Guides are looked for again while more than this share of them turn out to be alike.
 WORTHWHILE = 0.1
 
+#: Marks for the texts that a join wants; with more texts than marks the filter lets more pass, and the join drops them.
+MARKS, MARKS_A_ROW = 1 << 24, 1 << 15
+
 _LONGS = T.ArrayType(T.LongType())
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -256,11 +259,31 @@ def _promising(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("one", "two"))
 
 
+def _perhaps_wanted(wanted: DataFrame):
+    """A filter on hashes: true for all in ``wanted.at_version`` and for few others."""
+    mark = F.pmod("at_version", F.lit(MARKS))
+    rows = (wanted.groupBy(F.floor(mark / MARKS_A_ROW).alias("row")).agg(F.bitmap_construct_agg(mark % MARKS_A_ROW).alias("marks"))).toArrow()
+    marks = np.zeros((MARKS // MARKS_A_ROW, MARKS_A_ROW // 8), np.uint8)
+    for row, found in zip(rows.column("row").to_pylist(), rows.column("marks").to_pylist()):
+        marks[row] = np.frombuffer(found, np.uint8)
+    marks = marks.ravel()
+
+    @F.arrow_udf(T.BooleanType())
+    def marked(versions: pa.Array) -> pa.Array:
+        at = versions.to_numpy(zero_copy_only=False) % MARKS
+        return pa.array((marks[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return marked
+
+
 def _texts_of(documents: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(set_key, text): one text for each set in the pairs (set_key, guide)."""
+    """(set_key, text): one text for each set in the pairs (set_key, guide).
+
+    Most texts are not wanted, so they are left out before the others are shuffled.
+    """
     keys = pairs.select("set_key").union(pairs.select("guide")).distinct()
-    wanted = sets.join(keys, "set_key", "left_semi").select("set_key", F.col("held_by.doc_id").alias("id"), F.col("held_by.version").alias("at_version"))
-    held = documents.withColumn("version", F.xxhash64("text"))
+    wanted = written(sets.join(keys, "set_key", "left_semi").select("set_key", F.col("held_by.doc_id").alias("id"), F.col("held_by.version").alias("at_version")), "wanted-texts")
+    held = documents.withColumn("version", F.xxhash64("text")).filter(_perhaps_wanted(wanted)("version"))
     return written(held.join(wanted, held["doc_id"].eqNullSafe(wanted["id"]) & (F.col("version") == F.col("at_version")))
                    .select("set_key", "text").dropDuplicates(["set_key"]), "texts-of-sets")
 

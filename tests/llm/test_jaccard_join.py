@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelwise.llm import jaccard_join
 
@@ -91,3 +92,12 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert jaccard_join.link_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_unwanted_texts_are_left_out_before_the_join(spark):
+    """Hashes of either sign: all wanted ones pass the filter, and hardly any other."""
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("at_version"))
+    marked = jaccard_join._perhaps_wanted(rows.filter("id % 10 = 0"))
+    found = {r.id for r in rows.filter(marked("at_version")).collect()}
+    assert set(range(0, 20_000, 10)) <= found and len(found) < 2_100
+    assert not rows.filter(jaccard_join._perhaps_wanted(rows.filter("id < 0"))("at_version")).count()
